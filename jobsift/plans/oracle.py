@@ -1,0 +1,2 @@
+"""Placeholder."""
+ORACLE_SQL = {}
