@@ -57,6 +57,7 @@ def pinned(c: Column) -> Column:
     Catalyst pushes filters below projections by copying the projected expression into
     the filter, and inlines a projected expression into lambdas that evaluate it once
     per array element. For a parse or an array built per row that multiplies the work.
-    A non-deterministic projection is neither crossed nor inlined.
+    A non-deterministic projection is neither crossed nor inlined. (The condition is
+    always true; Spark folds conditions on rand() by its known range, but not this.)
     """
-    return F.when(F.rand(17) >= 0.0, c)
+    return F.when(F.monotonically_increasing_id() >= F.lit(-1), c)

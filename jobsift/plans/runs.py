@@ -42,9 +42,12 @@ def _jobs(i: Inputs) -> DataFrame:
 
 
 def _enriched(i: Inputs, replies: DataFrame | None = None) -> DataFrame:
+    """Merged jobs with core requirements: the model's replies when given, else the
+    lexicon rules evaluated row by row (cheap, so no distinct-and-join round trip)."""
     jobs = _jobs(i)
-    replies = replies if replies is not None else J.lexicon_replies(jobs, i.vocab)
-    return J.attach_requirements(jobs, replies)
+    if replies is not None:
+        return J.attach_requirements(jobs, replies)
+    return J.attach_lexicon_requirements(jobs, i.vocab)
 
 
 def search_listings_run(spark: SparkSession, root: str) -> DataFrame:
