@@ -172,3 +172,107 @@ def pagination_cutoff(spark: SparkSession, root: str) -> DataFrame:
 def cut_listings(i: Inputs) -> DataFrame:
     """Listings on kept pages only, as the crawler would have collected them."""
     return explode_listings(kept_pages(i))
+
+
+# --- reference SQL (DuckDB, tables as views under their names) ------------------------
+
+LATEST_CAPTURE_CTE = """latest AS (
+  SELECT * FROM (
+    SELECT s.*, row_number() OVER (
+      PARTITION BY crawl_id, url ORDER BY fetched_at DESC, (status = 'ok') DESC NULLS LAST) AS rn
+    FROM snapshots s) WHERE rn = 1)"""
+
+SEARCH_FRONTIER_SQL = """
+SELECT c.crawl_id, CAST(p.page AS INTEGER) AS page,
+       'https://jobs.example.com/' || c.query || '?page=' || CAST(p.page AS VARCHAR)
+         || '&daterange=' || COALESCE(CAST(c.daterange AS VARCHAR), '') AS url
+FROM crawls c, unnest(generate_series(1, c.max_pages)) AS p(page)
+WHERE c.max_pages >= 1
+"""
+
+QUARANTINED_CAPTURES_SQL = """
+SELECT crawl_id, url, fetched_at, reason FROM (
+  SELECT crawl_id, url, fetched_at,
+         CASE WHEN status IS NULL THEN 'no_status'
+              WHEN status NOT IN ('ok', 'error') THEN 'unknown_status'
+              WHEN status = 'ok' AND (solution IS NULL OR solution.response IS NULL OR solution.response = '')
+                THEN 'ok_without_html' END AS reason
+  FROM snapshots)
+WHERE reason IS NOT NULL
+"""
+
+RETRY_RECOVERY_SQL = """
+WITH f AS (
+  SELECT crawl_id, url, count(*) AS failures, min(fetched_at) AS first_failure_at
+  FROM snapshots WHERE status = 'error' GROUP BY crawl_id, url),
+r AS (
+  SELECT f.crawl_id, f.url, min(s.fetched_at) AS recovered_at
+  FROM f JOIN snapshots s ON s.crawl_id = f.crawl_id AND s.url = f.url
+  WHERE s.status = 'ok' AND s.solution.response IS NOT NULL AND s.solution.response <> ''
+    AND s.fetched_at > f.first_failure_at
+  GROUP BY f.crawl_id, f.url)
+SELECT f.crawl_id, f.url, f.failures, f.first_failure_at,
+       r.recovered_at IS NOT NULL AS recovered, r.recovered_at
+FROM f LEFT JOIN r ON r.crawl_id = f.crawl_id AND r.url = f.url
+"""
+
+CAPTURE_LAG_SQL = f"""
+WITH {LATEST_CAPTURE_CTE}
+SELECT l.crawl_id, l.url, regexp_extract(l.url, '.*/id/job/(.*)', 1) AS job_id, l.status,
+       CAST(epoch_us(l.fetched_at) - epoch_us(c.run_ts) AS DOUBLE) / 1000000.0 AS lag_seconds,
+       CAST(epoch_us(l.fetched_at) - epoch_us(c.run_ts) AS DOUBLE) / 1000000.0 > 86400 AS late
+FROM latest l JOIN crawls c ON c.crawl_id = l.crawl_id
+WHERE contains(l.url, '/id/job/')
+"""
+
+CRAWL_FETCH_STATS_SQL = f"""
+WITH {LATEST_CAPTURE_CTE},
+per AS (
+  SELECT crawl_id,
+         count(*) FILTER (WHERE NOT contains(url, '/id/job/')) AS search_urls,
+         count(*) FILTER (WHERE NOT contains(url, '/id/job/') AND status IS DISTINCT FROM 'ok') AS search_failed,
+         count(*) FILTER (WHERE contains(url, '/id/job/')) AS detail_urls,
+         count(*) FILTER (WHERE contains(url, '/id/job/') AND status IS DISTINCT FROM 'ok') AS detail_failed
+  FROM latest GROUP BY crawl_id),
+caps AS (SELECT crawl_id, count(*) AS captures FROM snapshots GROUP BY crawl_id)
+SELECT c.crawl_id,
+       CAST(COALESCE(per.search_urls, 0) AS BIGINT) AS search_urls,
+       CAST(COALESCE(per.search_failed, 0) AS BIGINT) AS search_failed,
+       CAST(COALESCE(per.detail_urls, 0) AS BIGINT) AS detail_urls,
+       CAST(COALESCE(per.detail_failed, 0) AS BIGINT) AS detail_failed,
+       CAST(COALESCE(caps.captures, 0) AS BIGINT) AS captures
+FROM crawls c LEFT JOIN per ON per.crawl_id = c.crawl_id LEFT JOIN caps ON caps.crawl_id = c.crawl_id
+"""
+
+FETCH_SESSIONS_SQL = """
+WITH o AS (
+  SELECT crawl_id, url, fetched_at,
+         lag(fetched_at) OVER (PARTITION BY crawl_id ORDER BY fetched_at) AS prev
+  FROM snapshots),
+m AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR fetched_at - prev > INTERVAL 10 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY crawl_id ORDER BY fetched_at ROWS UNBOUNDED PRECEDING) AS sid
+  FROM o)
+SELECT crawl_id, min(fetched_at) AS session_start, max(fetched_at) AS session_end,
+       count(*) AS fetches, count(*) FILTER (WHERE contains(url, '/id/job/')) AS detail_fetches
+FROM m GROUP BY crawl_id, sid
+"""
+
+LATE_CAPTURES_SQL = """
+WITH n AS (SELECT crawl_id, min(finished_at) AS notice_at FROM manifest GROUP BY crawl_id)
+SELECT s.crawl_id, s.url, s.fetched_at, s.status, n.notice_at
+FROM snapshots s JOIN n ON n.crawl_id = s.crawl_id
+WHERE s.fetched_at > n.notice_at
+"""
+
+FINISHED_CRAWLS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY crawl_id ORDER BY finished_at DESC, (status = 'complete') DESC) AS rn
+  FROM manifest),
+a AS (
+  SELECT crawl_id, min(finished_at) AS f, max(finished_at) AS l, count(*) AS n
+  FROM manifest GROUP BY crawl_id)
+SELECT a.crawl_id, a.f AS first_finished_at, a.l AS last_finished_at, a.n AS notices, r.status, r.pages
+FROM a JOIN r ON r.crawl_id = a.crawl_id AND r.rn = 1
+"""

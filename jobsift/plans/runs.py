@@ -192,3 +192,32 @@ def tracker_duplicate_urls(spark: SparkSession, root: str) -> DataFrame:
 def tracker_next_row(spark: SparkSession, root: str) -> DataFrame:
     """Where the next append starts and which row numbers are missing."""
     return T.next_row(Inputs(spark, root).table("tracker"))
+
+
+def detail_fetch_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Listings with an id that the daily run drops because their detail page has no
+    successful capture in their crawl, for re-fetching."""
+    i = Inputs(spark, root)
+    dropped = J.failed_details(_identified(i), i.details)
+    return dropped.select(*KEY, "job_id", "title", "link")
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------
+
+CSV_SAFE_TRACKER_SQL = "SELECT row_no, apply, " + ", ".join(
+    f"CASE WHEN left({c}, 1) IN ('=', '+', '-', '@') THEN '''' || {c} ELSE {c} END AS {c}" for c in T.TEXT_COLUMNS
+) + " FROM tracker"
+
+DUPLICATE_TRACKER_URLS_SQL = r"""
+WITH t AS (SELECT regexp_replace(url, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS u, row_no, run_id, apply FROM tracker)
+SELECT u AS url, count(*) AS entries, min(row_no) AS first_row, max(row_no) AS last_row,
+       count(DISTINCT run_id) AS runs, bool_or(COALESCE(apply, false)) AS applied
+FROM t WHERE u <> '' GROUP BY u HAVING count(*) >= 2
+"""
+
+TRACKER_NEXT_ROW_SQL = """
+SELECT CAST(COALESCE(max(row_no), 0) + 1 AS BIGINT) AS next_row, count(*) AS rows,
+       CAST(COALESCE(max(row_no), 0) - count(DISTINCT row_no) FILTER (WHERE row_no >= 1) AS BIGINT) AS gaps,
+       arg_max(run_id, row_no) AS last_run_id
+FROM tracker
+"""

@@ -103,3 +103,10 @@ def test_model_errors_and_null_replies(spark, root):
             assert r["core_requirements"] is None
         else:
             assert r["core_requirements"] == "stub"
+
+
+def test_detail_fetch_failures_complete_the_merge(spark, root):
+    listed = R.search_listings_run(spark, root).count()
+    merged_keys = R.merge_details(spark, root).select("crawl_id", "page", "pos").distinct().count()
+    dropped = R.detail_fetch_failures(spark, root).count()
+    assert merged_keys + dropped == listed
