@@ -4,8 +4,8 @@ Edges link items (company names, job ids) to the keys that tie them (job ids, sk
 buckets). Each round gives every key the smallest label among its items and every item
 the smallest label among its keys, until no label changes. No pair of items is ever
 formed, so a key shared by millions of items costs a grouped minimum, which Spark
-combines map-side. Each round's labels are checkpointed to the shared checkpoint folder
-to keep lineage short.
+combines map-side. Each round's labels are written to the run folder under the shared
+checkpoint folder and read back, to keep lineage short.
 """
 
 from __future__ import annotations
@@ -14,18 +14,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def components(edges: DataFrame, item: str = "item", key: str = "key", max_rounds: int = 100) -> DataFrame:
+def components(edges: DataFrame, item: str = "item", key: str = "key", max_rounds: int = 100,
+               out: str | None = None) -> DataFrame:
     """Label each item with the smallest item of its component.
 
     ``edges`` holds (item, key) pairs; returns (item, label, size) where size is the
-    number of items in the component.
+    number of items in the component. The edges and each round's labels are written as
+    tables under ``out`` (a new run folder by default) and read back, which computes
+    every input once and keeps lineage one round long.
     """
-    e = edges.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct().checkpoint()
-    labels = e.groupBy("item").agg(F.first("item").alias("label"))
-    for _ in range(max_rounds):
+    from jobsift.session import run_folder
+
+    spark = edges.sparkSession
+    out = out or run_folder(spark, "components")
+    edges.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct().write.parquet(f"{out}/edges")
+    e = spark.read.parquet(f"{out}/edges")
+    labels = e.select("item").distinct().withColumn("label", F.col("item"))
+    for n in range(max_rounds):
         key_labels = e.join(labels, "item").groupBy("key").agg(F.min("label").alias("klabel"))
         fresh = e.join(key_labels, "key").groupBy("item").agg(F.min("klabel").alias("label"))
-        fresh = fresh.checkpoint()
+        fresh.write.parquet(f"{out}/labels_{n:04d}")
+        fresh = spark.read.parquet(f"{out}/labels_{n:04d}")
         changed = fresh.join(labels.withColumnRenamed("label", "old"), "item").where(F.col("label") != F.col("old")).limit(1).count()
         labels = fresh
         if changed == 0:
@@ -36,13 +45,20 @@ def components(edges: DataFrame, item: str = "item", key: str = "key", max_round
     return labels.join(sizes, "label").select("item", "label", "size")
 
 
-def minhash_signature(tokens_col: str, num_hashes: int, shingle: int = 3):
-    """MinHash signature of a token array's word shingles, as array<bigint>."""
-    t = F.col(tokens_col)
+def with_minhash(df: DataFrame, tokens: str, out: str, num_hashes: int, shingle: int = 3) -> DataFrame:
+    """Add ``out``: the MinHash signature (array<bigint>) of the word shingles in ``tokens``.
+
+    Each shingle is hashed once; the k-th hash function re-hashes that value with seed k.
+    """
+    from jobsift.functions.text import pinned
+
+    t = F.col(tokens)
     n = F.size(t)
     starts = F.when(n >= shingle, F.sequence(F.lit(1), n - shingle + 1)).otherwise(F.array(F.lit(1)))
-    shingles = F.transform(starts, lambda i: F.array_join(F.slice(t, i, shingle), " "))
-    return F.transform(
+    hashed = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(t, i, shingle), " ")))
+    step = df.withColumn("_shingle_hashes", pinned(hashed))
+    sig = F.transform(
         F.sequence(F.lit(0), F.lit(num_hashes - 1)),
-        lambda k: F.array_min(F.transform(shingles, lambda s: F.xxhash64(k, s))),
+        lambda k: F.array_min(F.transform(F.col("_shingle_hashes"), lambda h: F.xxhash64(k, h))),
     )
+    return step.withColumn(out, sig).drop("_shingle_hashes")

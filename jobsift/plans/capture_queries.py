@@ -174,7 +174,7 @@ def cut_listings(i: Inputs) -> DataFrame:
     return explode_listings(kept_pages(i))
 
 
-# --- reference SQL (DuckDB, tables as views under their names) ------------------------
+# --- SQL stating each result (DuckDB, tables as views under their names) -------------
 
 LATEST_CAPTURE_CTE = """latest AS (
   SELECT * FROM (

@@ -202,7 +202,7 @@ def detail_fetch_failures(spark: SparkSession, root: str) -> DataFrame:
     return dropped.select(*KEY, "job_id", "title", "link")
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------
+# --- SQL stating each result (DuckDB) --------------------------------------------------
 
 CSV_SAFE_TRACKER_SQL = "SELECT row_no, apply, " + ", ".join(
     f"CASE WHEN left({c}, 1) IN ('=', '+', '-', '@') THEN '''' || {c} ELSE {c} END AS {c}" for c in T.TEXT_COLUMNS

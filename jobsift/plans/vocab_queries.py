@@ -18,7 +18,7 @@ def lexicon_normalized(spark: SparkSession, root: str) -> DataFrame:
     return R.lexicon_normalized(Inputs(spark, root).table("lexicon"))
 
 
-# Reference SQL (DuckDB).
+# SQL stating each result (DuckDB).
 NORMALIZED_HEADINGS_SQL = r"""
 WITH h AS (
   SELECT regexp_replace(lower(regexp_replace(heading, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), '[\s\pZ]*:$', '') AS norm,

@@ -42,14 +42,14 @@ def test_company_alias_groups(spark, root):
 def test_near_duplicates_group_reposted_bodies(spark):
     from pyspark.sql import functions as F
 
-    from jobsift.operators.graph import components, minhash_signature
+    from jobsift.operators.graph import components, with_minhash
 
     # Made-up ad bodies for the test: 2 is a repost of 1 with one word changed, 3 differs.
     text = "build and maintain data pipelines in python and sql for the finance team every day with airflow and spark"
     rows = [("1", text), ("2", text.replace("every day", "each day")), ("3", "design posters and brand campaigns for retail")]
     df = spark.createDataFrame(rows, "job_id string, body string")
     toks = df.select("job_id", F.split("body", " ").alias("tokens"))
-    sig = toks.select("job_id", minhash_signature("tokens", 64).alias("sig")).collect()
+    sig = with_minhash(toks, "tokens", "sig", 64).select("job_id", "sig").collect()
     s = {r["job_id"]: r["sig"] for r in sig}
     same = sum(a == b for a, b in zip(s["1"], s["2"])) / 64
     other = sum(a == b for a, b in zip(s["1"], s["3"])) / 64

@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run by DuckDB over the same tables."""
+"""Jobs compared with SQL stating their results, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ def duck(root):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_job_matches_reference_sql(spark, root, job, sql):
+def test_job_matches_result_sql(spark, root, job, sql):
     df = job(spark, root)
     rows = duck(root).execute(sql).fetchall()
     expect(df, rows)
