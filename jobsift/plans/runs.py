@@ -101,10 +101,15 @@ def _store_jobs(spark: SparkSession, i: Inputs, out: str, replies: DataFrame | N
 
 
 def write_json_snapshot(jobs: DataFrame, path: str) -> None:
-    """UTF-8 JSON lines per run stamp, nulls written out, non-ASCII text unescaped."""
+    """UTF-8 JSON lines per run stamp, nulls written out, non-ASCII text unescaped.
+
+    Rows are rebalanced on the run stamp first, so a run's rows land in few files (AQE
+    still splits a very large run), written in crawl, page and position order.
+    """
     cols = J.JOB_COLUMNS + ["core_requirements"]
     (
-        jobs.sortWithinPartitions("run_id", "crawl_id", "page", "pos")
+        jobs.hint("rebalance", "run_id")
+        .sortWithinPartitions("run_id", "crawl_id", "page", "pos")
         .select(*cols, "run_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
