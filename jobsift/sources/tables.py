@@ -38,17 +38,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 64) -> DataFrame:
     """Read one input table as a file stream.
 
-    The stream watches the folder and picks up only files named like the table, so new
-    files dropped beside it by a crawler arrive as new micro-batches.
+    A table stored as a folder is watched as such: files a crawler adds to it arrive as
+    new micro-batches, at most ``files_per_batch`` files each. A table stored as a single
+    file is read through its parent folder, restricted to that file name.
     """
     path = table_path(root, name)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
     folder, _, file_name = path.rpartition("/")
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", file_name)
-        .option("maxFilesPerTrigger", 64)
-        .parquet(folder)
-    )
+    return reader.option("pathGlobFilter", file_name).parquet(folder)

@@ -5,7 +5,8 @@ that no earlier batch processed, runs the daily job's search and detail stages f
 those crawls only, and appends their tracker rows after the last stored row. Batch
 output lands in its own ``batch_id`` partition, overwritten on replay, and the stream's
 checkpoint records which notices were consumed, so a restart after a stop neither
-loses nor repeats rows.
+loses nor repeats rows. Each batch also leaves a one-row summary (its last row number),
+so the next batch finds where to continue without scanning earlier rows.
 """
 
 from __future__ import annotations
@@ -32,20 +33,28 @@ def _appended(spark: SparkSession, path: str, before: int | None = None) -> Data
     return df
 
 
+def _last_appended_row(spark: SparkSession, out: str, before: int) -> int:
+    """Largest row number written by earlier batches, from their one-row summaries."""
+    summaries = _appended(spark, f"{out}/batches", before=before)
+    if summaries is None:
+        return 0
+    return summaries.agg(F.max("last_row")).first()[0] or 0
+
+
 def ingest_batch(spark: SparkSession, root: str, out: str, notices: DataFrame, batch_id: int) -> None:
     """Append the tracker rows of the crawls first named in this batch of notices."""
     path = f"{out}/tracker"
     earlier = _appended(spark, path, before=batch_id)
     crawl_ids = notices.select("crawl_id").distinct()
     if earlier is not None:
-        crawl_ids = crawl_ids.join(earlier.select("crawl_id").distinct(), "crawl_id", "left_anti")
+        crawl_ids = crawl_ids.join(earlier.select("crawl_id"), "crawl_id", "left_anti")
     i = Inputs(spark, root)
     i.crawls = i.table("crawls").join(crawl_ids, "crawl_id", "left_semi")
     i.snapshots = i.table("snapshots").join(crawl_ids, "crawl_id", "left_semi")
     jobs = _with_run(i, _enriched(i))
     rows = T.tracker_rows(jobs, T.column_map(i.site), keys=("crawl_id", "page", "pos", "run_ts", "run_id"))
     stored = i.table("tracker")
-    base = max(T.last_row(stored), T.last_row(earlier))
+    base = max(T.last_row(stored), _last_appended_row(spark, out, batch_id))
     numbered = T.number_rows(rows, base).select(*TRACKER_COLUMNS).withColumn("batch_id", F.lit(batch_id))
     (
         numbered.write.mode("overwrite")
@@ -53,12 +62,22 @@ def ingest_batch(spark: SparkSession, root: str, out: str, notices: DataFrame, b
         .partitionBy("batch_id")
         .parquet(path)
     )
+    written = spark.read.parquet(path).where(F.col("batch_id") == batch_id)
+    summary = written.agg(F.max("row_no").alias("last_row"), F.count(F.lit(1)).alias("rows"))
+    summary = summary.withColumn("last_row", F.coalesce("last_row", F.lit(base)).cast("bigint")).withColumn("batch_id", F.lit(batch_id))
+    (
+        summary.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(f"{out}/batches")
+    )
 
 
-def incremental_tracker_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def incremental_tracker_ingest(spark: SparkSession, root: str, out: str | None = None,
+                               files_per_batch: int = 64) -> DataFrame:
     """Run the ingest stream over the available notices; returns all rows it appended."""
     out = out or run_folder(spark, "incremental_tracker_ingest")
-    notices = stream_table(spark, root, "manifest").select("crawl_id", "finished_at")
+    notices = stream_table(spark, root, "manifest", files_per_batch).select("crawl_id", "finished_at")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(spark, root, out, batch, batch_id)

@@ -68,3 +68,31 @@ def test_incremental_ingest_equals_batch_and_restart_adds_nothing(spark, root, t
     assert keys(inc) == want
     nums = sorted(r[0] for r in inc.select("row_no").collect())
     assert len(nums) == len(set(nums))
+
+
+def test_ingest_over_many_notice_files_matches_batch(spark, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from jobsift.plans import runs as R
+
+    src = f"{os.environ['TEST_DATA_DIR']}/odd"
+    root = tmp_path / "tables"
+    for name in ["crawls", "snapshots", "headings", "lexicon", "tracker"]:
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(str(root / f"{name}.parquet"))
+    manifest = spark.read.parquet(f"{src}/manifest.parquet")
+    manifest.repartitionByRange(4, "finished_at").write.parquet(str(root / "manifest.parquet"))
+    out = str(tmp_path / "ingest")
+    inc = ingest.incremental_tracker_ingest(spark, str(root), out, files_per_batch=1)
+    assert inc.select("batch_id").distinct().count() > 1
+    again = ingest.incremental_tracker_ingest(spark, str(root), out, files_per_batch=1)
+    assert again.count() == inc.count()
+    finished = {r[0] for r in manifest.select("crawl_id").distinct().collect()}
+    batch = R.tracker_rows(spark, str(root)).where(F.col("crawl_id").isin(list(finished)))
+    key = ["crawl_id", "page", "pos", "url", "core_requirements"]
+    assert inc.select(*key).exceptAll(batch.select(*key)).count() == 0
+    assert batch.select(*key).exceptAll(inc.select(*key)).count() == 0
+    nums = sorted(r[0] for r in inc.select("row_no").collect())
+    stored_max = spark.read.parquet(f"{src}/tracker.parquet").agg(F.max("row_no")).first()[0]
+    assert nums == list(range(stored_max + 1, stored_max + 1 + len(nums)))

@@ -110,3 +110,18 @@ def test_detail_fetch_failures_complete_the_merge(spark, root):
     merged_keys = R.merge_details(spark, root).select("crawl_id", "page", "pos").distinct().count()
     dropped = R.detail_fetch_failures(spark, root).count()
     assert merged_keys + dropped == listed
+
+
+def test_a_run_without_crawls_writes_nothing_and_succeeds(spark, tmp_path):
+    import os
+
+    src = f"{os.environ['TEST_DATA_DIR']}/odd"
+    root = tmp_path / "tables"
+    for name in ["snapshots", "manifest", "headings", "lexicon", "tracker", "crawls"]:
+        df = spark.read.parquet(f"{src}/{name}.parquet")
+        if name == "crawls":
+            df = df.limit(0)
+        df.write.parquet(str(root / f"{name}.parquet"))
+    out = R.daily_job_run(spark, str(root), str(tmp_path / "run"))
+    assert out.count() == 0
+    assert R.run_metrics(spark, str(root)).count() == 0
