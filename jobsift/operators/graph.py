@@ -27,13 +27,13 @@ def components(edges: DataFrame, item: str = "item", key: str = "key", max_round
 
     spark = edges.sparkSession
     out = out or run_folder(spark, "components")
-    edges.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct().write.parquet(f"{out}/edges")
+    edges.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct().write.mode("overwrite").parquet(f"{out}/edges")
     e = spark.read.parquet(f"{out}/edges")
     labels = e.select("item").distinct().withColumn("label", F.col("item"))
     for n in range(max_rounds):
         key_labels = e.join(labels, "item").groupBy("key").agg(F.min("label").alias("klabel"))
         fresh = e.join(key_labels, "key").groupBy("item").agg(F.min("klabel").alias("label"))
-        fresh.write.parquet(f"{out}/labels_{n:04d}")
+        fresh.write.mode("overwrite").parquet(f"{out}/labels_{n:04d}")
         fresh = spark.read.parquet(f"{out}/labels_{n:04d}")
         changed = fresh.join(labels.withColumnRenamed("label", "old"), "item").where(F.col("label") != F.col("old")).limit(1).count()
         labels = fresh
