@@ -226,3 +226,15 @@ SELECT CAST(COALESCE(max(row_no), 0) + 1 AS BIGINT) AS next_row, count(*) AS row
        arg_max(run_id, row_no) AS last_run_id
 FROM tracker
 """
+
+
+def untracked_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """Merged jobs whose ad URL is not yet in the stored tracker (URLs compared trimmed),
+    so a user can see what a run would add that the sheet does not already hold."""
+    from jobsift.functions.text import unicode_trim
+
+    i = Inputs(spark, root)
+    tracked = i.table("tracker").select(unicode_trim(F.col("url")).alias("url")).where(F.col("url") != "")
+    jobs = _jobs(i).withColumn("_u", unicode_trim(F.col("url")))
+    fresh = jobs.join(tracked.withColumnRenamed("url", "_u"), "_u", "left_anti")
+    return fresh.select(*KEY, "job_id", "title", "company", "url")

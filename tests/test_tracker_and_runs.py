@@ -125,3 +125,11 @@ def test_a_run_without_crawls_writes_nothing_and_succeeds(spark, tmp_path):
     out = R.daily_job_run(spark, str(root), str(tmp_path / "run"))
     assert out.count() == 0
     assert R.run_metrics(spark, str(root)).count() == 0
+
+
+def test_untracked_jobs(spark, root):
+    tracked = {t["url"].strip() for t in B.load(root, "tracker") if t["url"].strip()}
+    jobs = R.merge_details(spark, root).collect()
+    want = [(j["crawl_id"], j["page"], j["pos"], j["job_id"], j["title"], j["company"], j["url"])
+            for j in jobs if (j["url"] or "").strip() not in tracked]
+    expect(R.untracked_jobs(spark, root), want)
