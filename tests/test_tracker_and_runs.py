@@ -133,3 +133,16 @@ def test_untracked_jobs(spark, root):
     want = [(j["crawl_id"], j["page"], j["pos"], j["job_id"], j["title"], j["company"], j["url"])
             for j in jobs if (j["url"] or "").strip() not in tracked]
     expect(R.untracked_jobs(spark, root), want)
+
+
+def test_running_offsets_match_a_plain_prefix_sum(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = [(rnd.randint(0, 50), i, rnd.randint(0, 5)) for i in range(300)]
+    df = spark.createDataFrame(rows, "a int, b int, n int")
+    got = {(r["a"], r["b"]): r["_offset"] for r in T.running_offsets(df, ["a", "b"], "n", 7).collect()}
+    total = 0
+    for a, b, n in sorted(rows):
+        assert got[(a, b)] == total
+        total += n
