@@ -57,3 +57,36 @@ def test_near_duplicates_group_reposted_bodies(spark):
     edges = spark.createDataFrame([("a", "k1"), ("b", "k1"), ("b", "k2"), ("c", "k2"), ("d", "k3")], "item string, key string")
     got = {r["item"]: (r["label"], r["size"]) for r in components(edges).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1)}
+
+
+def test_near_duplicate_ads_end_to_end(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    src = f"{os.environ['TEST_DATA_DIR']}/odd"
+    root = tmp_path / "tables"
+    # Made-up detail pages for the test: job 2 reposts job 1's ad with one word changed,
+    # job 3 is a different ad, job 4 repeats job 3 under the same id in another crawl.
+    words = ("analyse loan book performance build credit scoring models in python and sql "
+             "present findings to the risk committee monthly and maintain airflow pipelines "
+             "for the data platform team in jakarta").split()
+    first = " ".join(words)
+    second = " ".join(w if w != "monthly" else "weekly" for w in words)
+    other = "design posters brochures and social media assets for retail campaigns using figma and photoshop"
+
+    def page(body):
+        return f'<html><body><div data-automation="jobAdDetails"><p>{body}</p></div></body></html>'
+
+    t = dt.datetime(2026, 3, 1, 0, 0)
+    rows = [
+        (1, "https://jobs.example.com/id/job/1", t, "ok", "", (page(first),)),
+        (1, "https://jobs.example.com/id/job/2", t, "ok", "", (page(second),)),
+        (1, "https://jobs.example.com/id/job/3", t, "ok", "", (page(other),)),
+        (2, "https://jobs.example.com/id/job/3", t, "ok", "", (page(other),)),
+    ]
+    schema = "crawl_id bigint, url string, fetched_at timestamp, status string, message string, solution struct<response: string>"
+    spark.createDataFrame(rows, schema).write.parquet(str(root / "snapshots.parquet"))
+    for name in ["crawls", "manifest", "headings", "lexicon", "tracker"]:
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(str(root / f"{name}.parquet"))
+    got = {r["job_id"]: (r["group_id"], r["group_size"]) for r in G.near_duplicate_ads(spark, str(root)).collect()}
+    assert got == {"1": ("1", 2), "2": ("1", 2)}
