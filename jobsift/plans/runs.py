@@ -70,10 +70,18 @@ def model_requirements(spark: SparkSession, root: str, model_factory: Callable)
     return J.model_replies(_jobs(Inputs(spark, root)), model_factory)
 
 
-def attach_model_requirements(spark: SparkSession, root: str, model_factory: Callable) -> DataFrame:
+def _stored_merge(spark: SparkSession, i: Inputs, out: str) -> DataFrame:
+    """Merged jobs written once under ``out`` and read back, so asking a model and
+    attaching its replies both start from the same rows without recomputing them."""
+    _jobs(i).write.mode("overwrite").parquet(f"{out}/merged")
+    return spark.read.parquet(f"{out}/merged")
+
+
+def attach_model_requirements(spark: SparkSession, root: str, model_factory: Callable,
+                              out: str | None = None) -> DataFrame:
     """Merged jobs with a caller-supplied model's replies attached, no job lost."""
     i = Inputs(spark, root)
-    jobs = _jobs(i)
+    jobs = _stored_merge(spark, i, out or run_folder(spark, "attach_requirements"))
     return J.attach_requirements(jobs, J.model_replies(jobs, model_factory))
 
 
@@ -93,9 +101,18 @@ def _with_run(i: Inputs, jobs: DataFrame) -> DataFrame:
     return jobs.join(runs, "crawl_id")
 
 
-def _store_jobs(spark: SparkSession, i: Inputs, out: str, replies: DataFrame | None = None) -> DataFrame:
-    """Enriched jobs with run_ts and run_id, written once under ``out`` and read back."""
-    enriched = _with_run(i, _enriched(i, replies))
+def _store_jobs(spark: SparkSession, i: Inputs, out: str,
+                replies: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Enriched jobs with run_ts and run_id, written once under ``out`` and read back.
+
+    ``replies`` maps merged jobs to model replies; without it the lexicon rules apply.
+    """
+    if replies is None:
+        enriched = _enriched(i)
+    else:
+        merged = _stored_merge(spark, i, out)
+        enriched = J.attach_requirements(merged, replies(merged))
+    enriched = _with_run(i, enriched)
     enriched.write.mode("overwrite").parquet(f"{out}/jobs")
     return spark.read.parquet(f"{out}/jobs")
 
@@ -154,25 +171,30 @@ def daily_job_run(spark: SparkSession, root: str, out: str | None = None,
     """
     i = Inputs(spark, root)
     out = out or run_folder(spark, "daily_job_run")
-    reply_frame = replies(_jobs(i)) if replies is not None else None
-    jobs = _store_jobs(spark, i, out, reply_frame)
+    jobs = _store_jobs(spark, i, out, replies)
     write_json_snapshot(jobs, f"{out}/json")
     return _append(spark, i, jobs, out)
 
 
 def run_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per crawl, the counts the job reports: pages kept, listings collected (with or
-    without id), jobs completed and tracker rows appended (one per completed job)."""
+    without id), jobs completed and tracker rows appended (one per completed job).
+
+    One pass: collected listings are left-joined to the detail records they would merge
+    with, and everything is counted from that; kept pages always hold jobs, so they are
+    the distinct pages among the collected listings.
+    """
     i = Inputs(spark, root)
-    pages = kept_pages(i).groupBy("crawl_id").agg(F.count(F.lit(1)).alias("pages_kept"))
-    collected = _collected(i).groupBy("crawl_id").agg(
+    found = i.details.select("crawl_id", F.col("url").alias("link"), F.lit(True).alias("has_detail"))
+    seen = _collected(i).join(found, ["crawl_id", "link"], "left")
+    has_id = F.col("job_id").isNotNull() & (F.col("job_id") != "")
+    per = seen.groupBy("crawl_id").agg(
+        F.count_distinct("page").alias("pages_kept"),
         F.count(F.lit(1)).alias("listings_collected"),
-        F.count_if(F.col("job_id").isNotNull() & (F.col("job_id") != "")).alias("listings_with_id"),
+        F.count_if(has_id).alias("listings_with_id"),
+        F.count_if(has_id & F.coalesce(F.col("has_detail"), F.lit(False))).alias("jobs_completed"),
     )
-    done = _jobs(i).groupBy("crawl_id").agg(F.count(F.lit(1)).alias("jobs_completed"))
-    out = i.crawls.select("crawl_id")
-    for part in (pages, collected, done):
-        out = out.join(part, "crawl_id", "left")
+    out = i.crawls.select("crawl_id").join(per, "crawl_id", "left")
     counts = ["pages_kept", "listings_collected", "listings_with_id", "jobs_completed"]
     out = out.select("crawl_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
     return out.withColumn("rows_appended", F.col("jobs_completed"))

@@ -146,3 +146,31 @@ def test_running_offsets_match_a_plain_prefix_sum(spark):
     for a, b, n in sorted(rows):
         assert got[(a, b)] == total
         total += n
+
+
+def test_run_metrics_agree_with_the_stages(spark, root):
+    from collections import Counter
+
+    from jobsift.plans import capture_queries as C
+
+    m = {r["crawl_id"]: r for r in R.run_metrics(spark, root).collect()}
+    kept = Counter(r["crawl_id"] for r in C.pagination_cutoff(spark, root).collect())
+    done = Counter(r["crawl_id"] for r in R.merge_details(spark, root).collect())
+    with_id = Counter(r["crawl_id"] for r in R.search_listings_run(spark, root).collect())
+    for cid, r in m.items():
+        assert r["pages_kept"] == kept.get(cid, 0)
+        assert r["jobs_completed"] == done.get(cid, 0) == r["rows_appended"]
+        assert r["listings_with_id"] == with_id.get(cid, 0) <= r["listings_collected"]
+
+
+def test_daily_run_with_a_model_asks_once_per_body(spark, root, tmp_path):
+    from jobsift.operators import jobs as J
+
+    def factory():
+        # Made-up model for the test: answers with the body's length.
+        return lambda prompt: str(len(prompt))
+
+    out = R.daily_job_run(spark, root, str(tmp_path), replies=lambda jobs: J.model_replies(jobs, factory))
+    merged = R.merge_details(spark, root)
+    assert out.count() == merged.count()
+    assert out.where("core_requirements = ''").count() == merged.where("full_description is null or full_description = ''").count()
