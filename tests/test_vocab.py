@@ -58,3 +58,11 @@ def test_requirements_sections_win_and_lines_rejoin(spark, vocab):
 def test_trie_and_prefix_helpers():
     assert trie_pattern(["ab", "abc", "b"]) == "(?:ab(?:c|)|b)"
     assert prefix_terms(["looker", "looker studio", "node.js", "js"])["looker studio"] == ["looker studio", "looker"]
+
+
+def test_command_line_lists_every_job(capsys):
+    from jobsift import cli
+
+    cli.main(["--list"])
+    names = {line.split(":", 1)[0] for line in capsys.readouterr().out.splitlines()}
+    assert {"daily_job_run", "core_requirements", "stream_new_ads_hourly", "incremental_tracker_ingest"} <= names
