@@ -1,4 +1,4 @@
-"""Edge cases of the marked-element text reader."""
+"""Edge cases of the marked-element text reader. All markup here is made up for the tests."""
 
 from jobsift.functions.html_text import marked_texts
 

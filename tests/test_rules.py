@@ -33,6 +33,7 @@ def test_posted_instants(spark):
 
 
 def test_salary_text(spark):
+    # Made-up salary objects for the test.
     rows = [
         '{"displayValue": "", "min": 5, "max": 9, "currency": "IDR"}',
         '{"min": 0, "max": 9, "currency": "IDR"}',

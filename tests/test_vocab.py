@@ -27,6 +27,7 @@ def run(spark, col_fn, texts):
 
 
 def test_whole_terms_longest_first(spark, vocab):
+    # Made-up ad snippets for the test.
     got = run(spark, lambda c: core_requirements(c, vocab), [
         "We use React and R daily", "C++ or C#, .NET and Power BI", "MySQL not SQL", "Looker Studio dashboards",
         "Node.js services", "sqlite only", None, "",
@@ -44,6 +45,7 @@ def test_mentions_include_overlaps(spark, vocab):
 
 
 def test_requirements_sections_win_and_lines_rejoin(spark, vocab):
+    # Made-up ad bodies for the test.
     bodies = [
         ("a", "Responsibilities\nMaintain React apps\nQualifications:\nPower\nBI and SQL\nBenefits\nPython lunch"),
         ("b", "Responsibilities\nWrite C# code"),
