@@ -96,3 +96,31 @@ def test_ingest_over_many_notice_files_matches_batch(spark, tmp_path):
     nums = sorted(r[0] for r in inc.select("row_no").collect())
     stored_max = spark.read.parquet(f"{src}/tracker.parquet").agg(F.max("row_no")).first()[0]
     assert nums == list(range(stored_max + 1, stored_max + 1 + len(nums)))
+
+
+def test_ingest_resumes_when_new_notices_arrive(spark, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    src = f"{os.environ['TEST_DATA_DIR']}/odd"
+    root = tmp_path / "tables"
+    for name in ["crawls", "snapshots", "headings", "lexicon", "tracker"]:
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(str(root / f"{name}.parquet"))
+    manifest = spark.read.parquet(f"{src}/manifest.parquet")
+    ids = sorted({r[0] for r in manifest.select("crawl_id").collect()})
+    early, late = ids[: len(ids) // 2], ids[len(ids) // 2:]
+    folder = str(root / "manifest.parquet")
+    manifest.where(F.col("crawl_id").isin(early)).write.parquet(folder)
+    out = str(tmp_path / "ingest")
+    first = ingest.incremental_tracker_ingest(spark, str(root), out)
+    n_first = first.count()
+    assert {r[0] for r in first.select("crawl_id").distinct().collect()} <= set(early)
+    # Later notices land in the same folder, as a crawler would add them.
+    manifest.where(F.col("crawl_id").isin(late)).write.mode("append").parquet(folder)
+    second = ingest.incremental_tracker_ingest(spark, str(root), out)
+    new = second.where(F.col("batch_id") > first.agg(F.max("batch_id")).first()[0])
+    assert second.count() == n_first + new.count()
+    assert {r[0] for r in new.select("crawl_id").distinct().collect()} <= set(late)
+    nums = sorted(r[0] for r in second.select("row_no").collect())
+    assert len(nums) == len(set(nums)) and nums == list(range(nums[0], nums[0] + len(nums)))
