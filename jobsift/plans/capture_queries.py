@@ -44,18 +44,27 @@ def snapshot_load_validate(spark: SparkSession, root: str, out: str | None = Non
     return stored.select("crawl_id", "url", "kind", "fetched_at", "status", "message", "html")
 
 
-def retry_recovery(spark: SparkSession, root: str) -> DataFrame:
-    """Per crawl and URL with a failed capture: failures and the first later success."""
+def retry_recovery(spark: SparkSession, root: str, salts: int = 32) -> DataFrame:
+    """Per crawl and URL with a failed capture: failures and the first later success.
+
+    Successful captures are matched to their URL's first failure by a salted join: they
+    are spread over ``salts`` buckets by capture time and the one-row-per-URL failure side
+    is repeated for each bucket, so a URL captured a huge number of times is split across
+    tasks; minima are taken per bucket, then per URL.
+    """
     s = Inputs(spark, root).snapshots
     failed = s.where(F.col("status") == "error").groupBy("crawl_id", "url").agg(
         F.count(F.lit(1)).alias("failures"), F.min("fetched_at").alias("first_failure_at")
     )
     ok = s.where((F.col("status") == "ok") & not_blank(F.col("solution.response"))).select(
-        "crawl_id", "url", F.col("fetched_at").alias("ok_at")
+        "crawl_id", "url", F.col("fetched_at").alias("ok_at"),
+        F.pmod(F.xxhash64("fetched_at"), F.lit(salts)).alias("salt"),
     )
-    later = ok.join(failed.select("crawl_id", "url", "first_failure_at"), ["crawl_id", "url"]).where(
-        F.col("ok_at") > F.col("first_failure_at")
-    ).groupBy("crawl_id", "url").agg(F.min("ok_at").alias("recovered_at"))
+    fanned = failed.select("crawl_id", "url", "first_failure_at",
+                           F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+    per_salt = ok.join(fanned, ["crawl_id", "url", "salt"]).where(F.col("ok_at") > F.col("first_failure_at")).groupBy(
+        "crawl_id", "url", "salt").agg(F.min("ok_at").alias("ok_at"))
+    later = per_salt.groupBy("crawl_id", "url").agg(F.min("ok_at").alias("recovered_at"))
     out = failed.join(later, ["crawl_id", "url"], "left")
     return out.select(
         "crawl_id", "url", "failures", "first_failure_at",
