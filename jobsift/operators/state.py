@@ -23,8 +23,9 @@ JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 
 def state_text(html: Column, site: Site = DEFAULT_SITE) -> Column:
-    """Text of the state object: from the first '{' after the first marker, up to the
-    first '}' that is followed by ';', optional white space and a line break."""
+    """Text of the state object: starting at the '{' right after the first marker, up to
+    the first '}' that is followed by ';', optional white space and a line break.
+    NULL when there is no marker or no such end."""
     marker = site.state_marker
     at = F.instr(html, marker)
     rest = F.when(at > 0, html.substr(at + len(marker), F.length(html)))
@@ -55,6 +56,8 @@ def page_states(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """
     base = pages.columns
     step = pages.withColumn("state_text", state_text(F.col("html"), site))
+    # Wrapped in brackets, the reader must consume the whole text: anything after the
+    # object (a second assignment glued on) makes it invalid instead of being ignored.
     step = step.withColumn("_wrapped", F.from_json(
         F.concat(F.lit("["), F.col("state_text"), F.lit("]")), "array<map<string,string>>", JSON_OPTIONS))
     step = step.withColumn("state", F.when(F.size("_wrapped") == 1, F.element_at("_wrapped", 1)))
