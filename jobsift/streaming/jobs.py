@@ -81,7 +81,8 @@ def hourly_new(firsts: DataFrame) -> DataFrame:
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "new_ads")
 
 
-def stream_new_ads_hourly(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def stream_new_ads_hourly(spark: SparkSession, root: str, out: str | None = None,
+                          files_per_batch: int = 64) -> DataFrame:
     """Streaming count, per hour of capture, of job ids captured successfully for the first time.
 
     Event time is fetched_at. The stream keeps each job's earliest success in its state
@@ -89,7 +90,7 @@ def stream_new_ads_hourly(spark: SparkSession, root: str, out: str | None = None
     hour; each batch re-publishes the hourly table from that state.
     """
     out = out or run_folder(spark, "stream_new_ads_hourly")
-    firsts = first_captures(stream_table(spark, root, "snapshots"))
+    firsts = first_captures(stream_table(spark, root, "snapshots", files_per_batch))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         hourly_new(batch).write.mode("overwrite").parquet(f"{out}/result")
@@ -99,7 +100,7 @@ def stream_new_ads_hourly(spark: SparkSession, root: str, out: str | None = None
 
 
 def stream_crawl_completion(spark: SparkSession, root: str, out: str | None = None,
-                            watermark: str = "30 days") -> DataFrame:
+                            watermark: str = "30 days", files_per_batch: int = 64) -> DataFrame:
     """Streaming join of finish notices to their crawls, one row per crawl.
 
     Repeated notices are dropped by a deduplication whose state the watermark on
@@ -110,7 +111,7 @@ def stream_crawl_completion(spark: SparkSession, root: str, out: str | None = No
 
     out = out or run_folder(spark, "stream_crawl_completion")
     notices = (
-        stream_table(spark, root, "manifest")
+        stream_table(spark, root, "manifest", files_per_batch)
         .withWatermark("finished_at", watermark)
         .dropDuplicatesWithinWatermark(["crawl_id", "finished_at", "status", "pages"])
     )

@@ -124,3 +124,33 @@ def test_ingest_resumes_when_new_notices_arrive(spark, tmp_path):
     assert {r[0] for r in new.select("crawl_id").distinct().collect()} <= set(late)
     nums = sorted(r[0] for r in second.select("row_no").collect())
     assert len(nums) == len(set(nums)) and nums == list(range(nums[0], nums[0] + len(nums)))
+
+
+def test_streams_over_several_batches_equal_one_batch(spark, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    src = f"{os.environ['TEST_DATA_DIR']}/odd"
+    root = tmp_path / "tables"
+    spark.read.parquet(f"{src}/crawls.parquet").write.parquet(str(root / "crawls.parquet"))
+    manifest = spark.read.parquet(f"{src}/manifest.parquet")
+    snaps = spark.read.parquet(f"{src}/snapshots.parquet")
+    times = sorted(r[0] for r in manifest.select(F.unix_micros("finished_at")).collect())
+    cuts = [times[len(times) // 3], times[2 * len(times) // 3]]
+    bounds = [None, *cuts, None]
+    t = F.unix_micros("finished_at")
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = manifest
+        if lo is not None:
+            part = part.where(t > lo)
+        if hi is not None:
+            part = part.where(t <= hi)
+        part.coalesce(1).write.mode("append").parquet(str(root / "manifest.parquet"))
+    snaps.repartition(3).write.parquet(str(root / "snapshots.parquet"))
+    one = S.stream_crawl_completion(spark, src, str(tmp_path / "c1"))
+    many = S.stream_crawl_completion(spark, str(root), str(tmp_path / "c2"), files_per_batch=1)
+    assert sorted(map(repr, one.collect())) == sorted(map(repr, many.collect()))
+    h1 = S.stream_new_ads_hourly(spark, src, str(tmp_path / "h1"))
+    h2 = S.stream_new_ads_hourly(spark, str(root), str(tmp_path / "h2"), files_per_batch=1)
+    assert sorted(map(repr, h1.collect())) == sorted(map(repr, h2.collect()))
