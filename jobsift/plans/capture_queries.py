@@ -285,3 +285,30 @@ a AS (
 SELECT a.crawl_id, a.f AS first_finished_at, a.l AS last_finished_at, a.n AS notices, r.status, r.pages
 FROM a JOIN r ON r.crawl_id = a.crawl_id AND r.rn = 1
 """
+
+SNAPSHOT_SCAN_SQL = f"""
+WITH {LATEST_CAPTURE_CTE},
+frontier AS (
+  SELECT c.crawl_id, CAST(p.page AS INTEGER) AS page,
+         'https://jobs.example.com/' || c.query || '?page=' || CAST(p.page AS VARCHAR)
+           || '&daterange=' || COALESCE(CAST(c.daterange AS VARCHAR), '') AS url
+  FROM crawls c, unnest(generate_series(1, c.max_pages)) AS p(page)
+  WHERE c.max_pages >= 1)
+SELECT f.crawl_id, f.page, f.url, l.crawl_id IS NOT NULL AS captured, l.status, l.message,
+       CASE WHEN l.status = 'ok' THEN l.solution.response END AS html
+FROM frontier f LEFT JOIN latest l ON l.crawl_id = f.crawl_id AND l.url = f.url
+"""
+
+VALID_LATEST_CAPTURES_SQL = """
+WITH valid AS (
+  SELECT * FROM snapshots
+  WHERE status IN ('ok', 'error')
+    AND NOT (status = 'ok' AND (solution IS NULL OR solution.response IS NULL OR solution.response = ''))),
+ranked AS (
+  SELECT v.*, row_number() OVER (
+    PARTITION BY crawl_id, url ORDER BY fetched_at DESC, (status = 'ok') DESC) AS rn
+  FROM valid v)
+SELECT crawl_id, url, CASE WHEN contains(url, '/id/job/') THEN 'detail' ELSE 'search' END AS kind,
+       fetched_at, status, message, CASE WHEN status = 'ok' THEN solution.response END AS html
+FROM ranked WHERE rn = 1
+"""

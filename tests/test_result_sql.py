@@ -12,6 +12,8 @@ from jobsift.plans import vocab_queries as V
 
 CASES = [
     (C.search_frontier, C.SEARCH_FRONTIER_SQL),
+    (C.snapshot_scan, C.SNAPSHOT_SCAN_SQL),
+    (C.snapshot_load_validate, C.VALID_LATEST_CAPTURES_SQL),
     (C.snapshot_quarantine, C.QUARANTINED_CAPTURES_SQL),
     (C.retry_recovery, C.RETRY_RECOVERY_SQL),
     (C.capture_lag, C.CAPTURE_LAG_SQL),
