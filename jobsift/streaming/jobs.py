@@ -125,3 +125,40 @@ def stream_crawl_completion(spark: SparkSession, root: str, out: str | None = No
     r = spark.read.parquet(f"{out}/result")
     secs = (F.unix_micros("n.finished_at") - F.unix_micros("n.run_ts")) / F.lit(1_000_000.0)
     return r.select("crawl_id", "n.run_ts", "n.finished_at", "n.status", "n.pages", secs.alias("duration_seconds"))
+
+
+# --- SQL stating each final result (DuckDB, tables as views under their names) --------
+
+FETCH_HEALTH_SQL = """
+SELECT time_bucket(INTERVAL 15 MINUTE, fetched_at) AS window_start,
+       time_bucket(INTERVAL 15 MINUTE, fetched_at) + INTERVAL 15 MINUTE AS window_end,
+       CASE WHEN contains(url, '/id/job/') THEN 'detail' ELSE 'search' END AS kind,
+       count(*) AS fetches,
+       count(*) FILTER (WHERE status IS DISTINCT FROM 'ok') AS failures,
+       CAST(count(*) FILTER (WHERE status IS DISTINCT FROM 'ok') AS DOUBLE) / count(*) AS failure_rate
+FROM snapshots GROUP BY 1, 2, 3
+"""
+
+HOURLY_NEW_ADS_SQL = """
+WITH firsts AS (
+  SELECT regexp_extract(url, '.*/id/job/(.*)', 1) AS job_id, min(fetched_at) AS first_capture
+  FROM snapshots
+  WHERE status = 'ok' AND solution.response IS NOT NULL AND solution.response <> ''
+    AND contains(url, '/id/job/')
+  GROUP BY 1)
+SELECT date_trunc('hour', first_capture) AS window_start,
+       date_trunc('hour', first_capture) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS new_ads
+FROM firsts GROUP BY 1, 2
+"""
+
+CRAWL_COMPLETION_SQL = """
+WITH ranked AS (
+  SELECT m.*, row_number() OVER (
+    PARTITION BY crawl_id ORDER BY finished_at, (status = 'complete') DESC NULLS LAST) AS rn
+  FROM manifest m)
+SELECT c.crawl_id, c.run_ts, r.finished_at, r.status, r.pages,
+       CAST(epoch_us(r.finished_at) - epoch_us(c.run_ts) AS DOUBLE) / 1000000.0 AS duration_seconds
+FROM ranked r JOIN crawls c ON c.crawl_id = r.crawl_id
+WHERE r.rn = 1
+"""

@@ -9,6 +9,7 @@ from compare import expect
 from jobsift.plans import capture_queries as C
 from jobsift.plans import runs as R
 from jobsift.plans import vocab_queries as V
+from jobsift.streaming import jobs as S
 
 CASES = [
     (C.search_frontier, C.SEARCH_FRONTIER_SQL),
@@ -26,6 +27,9 @@ CASES = [
     (R.tracker_csv_export, R.CSV_SAFE_TRACKER_SQL),
     (R.tracker_duplicate_urls, R.DUPLICATE_TRACKER_URLS_SQL),
     (R.tracker_next_row, R.TRACKER_NEXT_ROW_SQL),
+    (S.stream_fetch_errors_windowed, S.FETCH_HEALTH_SQL),
+    (S.stream_new_ads_hourly, S.HOURLY_NEW_ADS_SQL),
+    (S.stream_crawl_completion, S.CRAWL_COMPLETION_SQL),
 ]
 
 
