@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import bpe, decontaminate, html_text, language_id, toxicity, warc
-from jobsift.llm.tables import held_out, read
+from jobsift.llm import bpe, decontaminate, html_text, language_id, personal_data, quality, toxicity, warc
+from jobsift.llm.tables import held_out, read, stored
 from jobsift.session import run_folder
 
 
@@ -63,3 +63,25 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """The article of every page as plain text."""
     pages = read(spark, root, "pages")
     return pages.select("page_id", "url", html_text.article_text("html").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    counted = quality.text_counts(read(spark, root, "documents")).select("doc_id", "lang", "source", "counts")
+    judged = quality.with_verdict(stored(counted, run_folder(spark, "document_quality"), "counts"))
+    return judged.select(
+        "doc_id", *[f"counts.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        quality.base_failed().alias("base_failed"), "kept",
+    )
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data or words that give it away."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    terms = stored(personal_data.revealing_terms(docs), run_folder(spark, "personal_data"), "terms")
+    found = personal_data.with_all_spans(docs, terms)
+    kinds = list(personal_data.PATTERNS)
+    return found.select(
+        "doc_id", *[personal_data.count_of("spans", k).alias(f"n_{k}") for k in kinds],
+        F.sha2(personal_data.listed("spans", kinds), 256).alias("base_sha256"), personal_data.listed("spans").alias("spans"),
+    )

@@ -60,3 +60,11 @@ class Remembered(dict):
 
     def __reduce__(self):
         return Remembered, (self.make, self.most)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` is called that."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
