@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import bpe, decontaminate, html_text, language_id, personal_data, quality, toxicity, warc
+from jobsift.llm import bpe, decontaminate, html_text, language_id, licences, personal_data, quality, toxicity, warc
 from jobsift.llm.tables import held_out, read, stored
 from jobsift.session import run_folder
 
@@ -85,3 +85,9 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *[personal_data.count_of("spans", k).alias(f"n_{k}") for k in kinds],
         F.sha2(personal_data.listed("spans", kinds), 256).alias("base_sha256"), personal_data.listed("spans").alias("spans"),
     )
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in every document, with its family."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    return licences.notices(docs, licences.fit(docs))
