@@ -1,11 +1,11 @@
-"""Connected components over a bipartite graph, by iterated minimum labels.
-
-Edges link items (company names, job ids) to the keys that tie them (job ids, sketch
-buckets). Each round gives every key the smallest label among its items and every item
-the smallest label among its keys, until no label changes. No pair of items is ever
-formed, so a key shared by millions of items costs a grouped minimum, which Spark
-combines map-side. Each round's labels are written to the run folder under the shared
-checkpoint folder and read back, to keep lineage short.
+"""Connected components, and MinHash signatures of word shingles.
+
+Components are found by alternating star contractions: every node hands its larger
+neighbours, then its smaller ones, to the smallest node it knows, until each component is
+a star around its smallest node. The number of rounds grows with the logarithm of the
+longest chain. A hub with millions of links costs a grouped minimum, which Spark combines
+map-side; no pair of a hub's neighbours is ever formed. Each round is written as a table
+to the run folder under the shared checkpoint folder, which keeps lineage short.
 """
 
 from __future__ import annotations
@@ -13,34 +13,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.session import run_folder
 
-def components(edges: DataFrame, item: str = "item", key: str = "key", max_rounds: int = 100,
-               out: str | None = None) -> DataFrame:
-    """Label each item with the smallest item of its component.
 
-    ``edges`` holds (item, key) pairs; returns (item, label, size) where size is the
-    number of items in the component. The edges and each round's labels are written as
-    tables under ``out`` (a new run folder by default) and read back, which computes
-    every input once and keeps lineage one round long.
-    """
-    from jobsift.session import run_folder
+def linked(pairs: DataFrame, out: str | None = None) -> DataFrame:
+    """Label every node of ``pairs`` (a, b) with the smallest node of its component: node, label.
 
-    spark = edges.sparkSession
+    Null ends are left out; a pair of equal ends makes a component of one node. Rounds are
+    written under ``out``, a new run folder by default.
+    """
+    spark = pairs.sparkSession
     out = out or run_folder(spark, "components")
-    edges.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct().write.mode("overwrite").parquet(f"{out}/edges")
-    e = spark.read.parquet(f"{out}/edges")
-    labels = e.select("item").distinct().withColumn("label", F.col("item"))
-    for n in range(max_rounds):
-        key_labels = e.join(labels, "item").groupBy("key").agg(F.min("label").alias("klabel"))
-        fresh = e.join(key_labels, "key").groupBy("item").agg(F.min("klabel").alias("label"))
-        fresh.write.mode("overwrite").parquet(f"{out}/labels_{n:04d}")
-        fresh = spark.read.parquet(f"{out}/labels_{n:04d}")
-        changed = fresh.join(labels.withColumnRenamed("label", "old"), "item").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = fresh
-        if changed == 0:
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{out}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
+
+    pairs = stored(pairs.where("a is not null and b is not null").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
+    links, n = pairs.where("a <> b"), 0
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        up = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        parents = up.groupBy("a").agg(F.min("b").alias("low"))
+        down = up.join(parents, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
+        links = stored(down.select("e.a", "e.b").where("a <> b").distinct(), f"round_{n:04d}")
+        n += 1
+        nodes = links.groupBy("a").agg(F.count("*").alias("parents")).where("parents > 1").select("a")
+        if nodes.unionByName(links.select("a").join(links.select(F.col("b").alias("a")), "a", "left_semi")).isEmpty():
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    roots = pairs.select(F.col("b").alias("node")).unionByName(pairs.select(F.col("a").alias("node"))).distinct()
+    found = links.select(F.col("a").alias("node"), F.col("b").alias("label"))
+    return roots.join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+
+
+def components(edges: DataFrame, item: str = "item", key: str = "key", out: str | None = None) -> DataFrame:
+    """Group the items of ``edges`` (item, key) that share keys, directly or through others.
+
+    Returns (item, label, size): the smallest item of the component and its number of items.
+    """
+    e = edges.select(F.col(item).alias("item"), F.col(key).alias("key"))
+    first = e.groupBy("key").agg(F.min("item").alias("b"))
+    labels = linked(e.join(first, "key").select(F.col("item").alias("a"), "b"), out).withColumnRenamed("node", "item")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("item", "label", "size")
 
