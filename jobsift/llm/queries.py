@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import bpe, decontaminate, html_text, language_id, licences, personal_data, quality, toxicity, warc
+from jobsift.llm import bpe, decontaminate, html_text, language_id, licences, near_duplicates, personal_data, quality, toxicity, warc
 from jobsift.llm.tables import held_out, read, stored
 from jobsift.session import run_folder
 
@@ -91,3 +91,8 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """Every licence notice in every document, with its family."""
     docs = read(spark, root, "documents").select("doc_id", "text")
     return licences.notices(docs, licences.fit(docs))
+
+
+def document_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Copies and near copies among all documents, by runs of three words and a similarity of 0.85."""
+    return near_duplicates.near_duplicates(read(spark, root, "documents"), shingle=3, percent=85)

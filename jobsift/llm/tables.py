@@ -68,3 +68,11 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df``, to be broadcast if it has at most ``most_rows`` rows, which must be short.
+
+    Beyond that, Spark joins it like any other table.
+    """
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
