@@ -10,6 +10,7 @@ pre-token is encoded once. Decoding looks the pieces' bytes up again.
 from __future__ import annotations
 
 import base64
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm.tables import Remembered, shared
+from jobsift.llm.tables import shared
 from jobsift.llm.warc import open_for
 
 #: The published split pattern of this family of vocabularies.
@@ -71,18 +72,23 @@ def sentencepiece_model(pieces: list[bytes]) -> bytes:
 
 
 class Encoder:
-    """Encodes texts to little-endian 32-bit ids, remembering pre-tokens already met."""
+    """Encodes texts to little-endian 32-bit ids, remembering up to a million pre-tokens."""
 
     def __init__(self, pieces: list[bytes]):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(pieces))
         self.split = regex.compile(PATTERN).findall
-        self.known = Remembered(self._encode, 500_000)
-
-    def _encode(self, pre_token: str) -> bytes:
-        return np.array(self.model.encode(visible(pre_token.encode())), "<u4").tobytes()
+        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.known.__getitem__, self.split(text))) if text else b""
+        pre_tokens = self.split(text) if text else []
+        new = list(set(pre_tokens).difference(self.known))
+        if new:
+            if len(self.known) > 1_000_000:
+                self.known.clear()
+                new = list(set(pre_tokens))
+            ids = self.model.encode([visible(t.encode()) for t in new], num_threads=1)
+            self.known.update((t, array("I", i).tobytes()) for t, i in zip(new, ids))
+        return b"".join(map(self.known.__getitem__, pre_tokens))
 
 
 def load_ranks(path: str) -> list[bytes]:
