@@ -71,8 +71,12 @@ def sentencepiece_model(pieces: list[bytes]) -> bytes:
     return b"".join(body) + _field(2, trainer) + _field(3, normalizer)
 
 
+#: White space with the characters after it. No pre-token goes on from one such piece into the next.
+CHUNKS = regex.compile(r"\s*\S+|\s+")
+
+
 class Encoder:
-    """Encodes texts to little-endian 32-bit ids, remembering up to a million pre-tokens."""
+    """Encodes texts to little-endian 32-bit ids, remembering up to a million words."""
 
     def __init__(self, pieces: list[bytes]):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(pieces))
@@ -80,15 +84,18 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
-        pre_tokens = self.split(text) if text else []
-        new = list(set(pre_tokens).difference(self.known))
-        if new:
-            if len(self.known) > 1_000_000:
-                self.known.clear()
-                new = list(set(pre_tokens))
-            ids = self.model.encode([visible(t.encode()) for t in new], num_threads=1)
-            self.known.update((t, array("I", i).tobytes()) for t, i in zip(new, ids))
-        return b"".join(map(self.known.__getitem__, pre_tokens))
+        chunks = CHUNKS.findall(text) if text else []
+        new = set(chunks).difference(self.known)
+        if new and len(self.known) > 1_000_000:
+            self.known.clear()
+            new = set(chunks)
+        pre_tokens = {chunk: self.split(chunk) for chunk in new}
+        distinct = list({t for found in pre_tokens.values() for t in found})
+        ids = self.model.encode([visible(t.encode()) for t in distinct], num_threads=1) if distinct else []
+        ids_of = dict(zip(distinct, ids))
+        for chunk, found in pre_tokens.items():
+            self.known[chunk] = array("I", [i for t in found for i in ids_of[t]]).tobytes()
+        return b"".join(map(self.known.__getitem__, chunks))
 
 
 def load_ranks(path: str) -> list[bytes]:
