@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +77,7 @@ CHUNKS = regex.compile(r"\s*\S+|\s+")
 
 
 class Encoder:
-    """Encodes texts to little-endian 32-bit ids, remembering up to a million words."""
+    """Encodes texts to little-endian 32-bit ids, remembering up to 300,000 words."""
 
     def __init__(self, pieces: list[bytes]):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(pieces))
@@ -86,7 +87,7 @@ class Encoder:
     def encode(self, text: str | None) -> bytes:
         chunks = CHUNKS.findall(text) if text else []
         new = set(chunks).difference(self.known)
-        if new and len(self.known) > 1_000_000:
+        if new and len(self.known) > 300_000:
             self.known.clear()
             new = set(chunks)
         pre_tokens = {chunk: self.split(chunk) for chunk in new}
@@ -104,6 +105,12 @@ def load_ranks(path: str) -> list[bytes]:
         return read_ranks(stream.readall())
 
 
+def _each(lists: pa.Array) -> Iterator[np.ndarray]:
+    """The numbers of each list, none for a null."""
+    values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+    return (values[a:b] for a, b in zip(ends[:-1], ends[1:]))
+
+
 def encode(text: Column | str, pieces: list[bytes], spark: SparkSession) -> Column:
     """The token ids of each text (array<int>), without special tokens; null and empty texts have none."""
     encoder = shared(spark, pieces, Encoder)
@@ -125,7 +132,7 @@ def decode(ids: Column | str, pieces: list[bytes], spark: SparkSession) -> Colum
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
         piece = known().__getitem__
-        return pa.array([b"".join(map(piece, ids or ())) for ids in lists.to_pylist()], pa.binary())
+        return pa.array([b"".join(map(piece, ids.tolist())) for ids in _each(lists)], pa.binary())
 
     return decoded(ids)
 
@@ -135,6 +142,6 @@ def ids_digest(ids: Column | str) -> Column:
 
     @F.arrow_udf("binary")
     def packed(lists: pa.Array) -> pa.Array:
-        return pa.array([np.asarray(i.values).astype("<u4").tobytes() if i.is_valid else b"" for i in lists], pa.binary())
+        return pa.array([ids.astype("<u4").tobytes() for ids in _each(lists)], pa.binary())
 
     return F.sha2(packed(ids), 256)

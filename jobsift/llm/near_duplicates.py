@@ -33,7 +33,7 @@ COORDINATES = 32
 MIX = np.uint64(0x9E3779B97F4A7C15)
 ODD = np.random.default_rng(7).integers(1 << 62, size=COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SEEDS = np.random.default_rng(8).integers(1 << 63, size=COORDINATES, dtype=np.uint64)
-WORD_HASHES = Remembered(xxhash.xxh3_64_intdigest, 500_000)
+WORD_HASHES = Remembered(xxhash.xxh3_64_intdigest, 300_000)
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:

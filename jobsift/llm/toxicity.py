@@ -21,7 +21,7 @@ from jobsift.llm.tables import Remembered, shared
 SLOT_BITS = 22
 WORD = regex.compile(r"[\p{L}\p{N}']+")
 ADJACENT, SKIPPED = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-WORD_HASHES = Remembered(lambda word: crc32(word.encode()) * 0x9E3779B1 + 1, 500_000)
+WORD_HASHES = Remembered(lambda word: crc32(word.encode()) * 0x9E3779B1 + 1, 300_000)
 
 
 def slots(text: str | None) -> np.ndarray:
