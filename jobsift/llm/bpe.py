@@ -10,7 +10,6 @@ pre-token is encoded once. Decoding looks the pieces' bytes up again.
 from __future__ import annotations
 
 import base64
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -72,31 +71,23 @@ def sentencepiece_model(pieces: list[bytes]) -> bytes:
     return b"".join(body) + _field(2, trainer) + _field(3, normalizer)
 
 
-#: White space with the characters after it. No pre-token goes on from one such piece into the next.
-CHUNKS = regex.compile(r"\s*\S+|\s+")
-
-
 class Encoder:
-    """Encodes texts to little-endian 32-bit ids, remembering up to 300,000 words."""
+    """Encodes texts to little-endian 32-bit ids.
+
+    A text goes to sentencepiece in one call, with a blank between its pre-tokens. No
+    piece holds a blank, so nothing merges across one, and blanks come back as unknown.
+    """
 
     def __init__(self, pieces: list[bytes]):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(pieces))
         self.split = regex.compile(PATTERN).findall
-        self.known: dict[str, bytes] = {}
+        self.unknown = len(pieces)
 
     def encode(self, text: str | None) -> bytes:
-        chunks = CHUNKS.findall(text) if text else []
-        new = set(chunks).difference(self.known)
-        if new and len(self.known) > 300_000:
-            self.known.clear()
-            new = set(chunks)
-        pre_tokens = {chunk: self.split(chunk) for chunk in new}
-        distinct = list({t for found in pre_tokens.values() for t in found})
-        ids = self.model.encode([visible(t.encode()) for t in distinct], num_threads=1) if distinct else []
-        ids_of = dict(zip(distinct, ids))
-        for chunk, found in pre_tokens.items():
-            self.known[chunk] = array("I", [i for t in found for i in ids_of[t]]).tobytes()
-        return b"".join(map(self.known.__getitem__, chunks))
+        # The byte 255 occurs in no text in UTF-8.
+        pre_tokens = visible(b"\xff".join(map(str.encode, self.split(text)))).replace(AS_CHAR[255], " ") if text else ""
+        ids = np.array(self.model.encode(pre_tokens), "<u4")
+        return ids[ids != self.unknown].tobytes()
 
 
 def load_ranks(path: str) -> list[bytes]:
