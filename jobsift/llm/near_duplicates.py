@@ -10,7 +10,8 @@ documents share, and with them long posting lists, out of the join.
 Equal sets are first reduced to one representative. A posting's members are then compared
 with one hub each, by their full sets, and linked into groups. Members of a posting that
 are not in one group after that are compared with each other, so no link is lost, while a
-large group of copies never forms all its pairs.
+large group of copies never forms all its pairs. Most of them are ruled out beforehand:
+two sets cannot have more shingles in common than either shares with any set at all.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -119,6 +120,26 @@ def postings(classes: DataFrame, least: int) -> DataFrame:
     return ranked.where(F.col("rank") >= least).select("posting", "rep")
 
 
+def shared_sizes(texts: DataFrame, chosen: DataFrame, shingle: int) -> DataFrame:
+    """For each of the ``chosen`` documents (doc_id): rep, size, shared.
+
+    ``size`` counts the shingles of its set, ``shared`` those that another chosen document
+    has too. No other set can have more of them in common with it.
+    """
+
+    def cut(batches):
+        for batch in batches:
+            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+                found = shingles(text, shingle).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc_id)), pa.array(found)], names=["rep", "shingle"])
+
+    rows = texts.join(chosen, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(cut, "rep long, shingle long")
+    single = rows.groupBy("shingle").agg(F.min("rep").alias("rep"), F.max("rep").alias("last")).where("rep = last")
+    own = single.groupBy("rep").agg(F.count("*").alias("own"))
+    sizes = chosen.join(texts, "doc_id").select(F.col("doc_id").alias("rep"), F.col("n_shingles").alias("size"))
+    return sizes.join(own, "rep", "left").select("rep", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents of ``docs`` (doc_id, text) that are copies or near copies of each other.
 
@@ -131,11 +152,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     folder = run_folder(docs.sparkSession, "near_duplicates")
     all_signed = stored(signed(docs, shingle), folder, "signed")
     classes = stored(
-        all_signed.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.first("coordinates").alias("coordinates")),
+        all_signed.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.first("coordinates").alias("coordinates"),
+                                                                F.first("n_shingles").alias("n_shingles")),
         folder, "classes")
     posted = stored(postings(classes, least_matches(percent)), folder, "postings")
-    own = posted.select(F.col("rep").alias("doc_id")).distinct()
-    texts = stored(docs.select("doc_id", "text").join(small(own), "doc_id", "left_semi"), folder, "texts")
+    own = classes.join(posted, "rep", "left_semi").select(F.col("rep").alias("doc_id"), "n_shingles")
+    texts = stored(docs.select("doc_id", "text").join(small(own), "doc_id"), folder, "texts")
 
     # One comparison for each representative: with the hub that it meets most often.
     hubs = posted.groupBy("posting").agg(F.min("rep").alias("b"))
@@ -144,13 +166,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     links = stored(confirmed(best, texts, shingle, percent), folder, "hub_links")
     groups = stored(linked(links, f"{folder}/hub_groups"), folder, "groups")
 
-    # Whatever meets in a posting without being in one group yet.
+    # Whatever meets in a posting without being in one group yet, and could be similar.
     member = posted.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select("posting", "rep", F.coalesce("label", "rep").alias("label"))
     member = stored(member, folder, "members")
     parts = member.groupBy("posting", "label").agg(F.count("*").alias("size"))
-    largest = parts.groupBy("posting").agg(F.max_by("label", "size").alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    others = member.join(largest, "posting").where("label <> largest").select("posting", F.col("rep").alias("a"), F.col("label").alias("label_a"))
-    apart = others.join(member, "posting").where("label <> label_a").select(F.greatest("a", "rep").alias("a"), F.least("a", "rep").alias("b")).distinct()
+    mixed = parts.groupBy("posting").agg(F.max_by("label", "size").alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    open_members = stored(member.join(mixed, "posting"), folder, "open_members")
+    sizes = stored(shared_sizes(texts, open_members.select(F.col("rep").alias("doc_id")).distinct(), shingle), folder, "sizes")
+    sized = open_members.join(sizes, "rep")
+    smallest = sized.groupBy("posting").agg(F.min("size").alias("smallest"))
+
+    def reach(shared: str, total: Column) -> Column:
+        return 100 * F.col(shared) >= percent * (total - F.col(shared))
+
+    partner = F.greatest("smallest", F.ceil(F.col("size") * percent / 100))
+    hopeful = sized.join(smallest, "posting").where(reach("shared", F.col("size") + partner)).drop("smallest")
+    left, right = (hopeful.select("posting", "largest", *[F.col(c).alias(f"{c}_{x}") for c in ("rep", "label", "size", "shared")]) for x in "ab")
+    apart = left.where("label_a <> largest").drop("largest").join(right.drop("largest"), "posting").where(
+        (F.col("label_a") != F.col("label_b")) & reach("shared_a", F.col("size_a") + F.col("size_b")) & reach("shared_b", F.col("size_a") + F.col("size_b")))
+    apart = apart.select(F.greatest("rep_a", "rep_b").alias("a"), F.least("rep_a", "rep_b").alias("b")).distinct()
     more = stored(confirmed(apart, texts, shingle, percent), folder, "other_links")
     final = linked(links.unionByName(more), f"{folder}/final_groups")
 
