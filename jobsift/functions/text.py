@@ -6,19 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_blank(c: Column) -> Column:
-    """NULL or the empty string; white space alone is not blank."""
-    return c.isNull() | (c == "")
-
-
 def not_blank(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
-def blank_to_null(c: Column) -> Column:
-    return F.when(not_blank(c), c)
-
-
 def unicode_trim(c: Column) -> Column:
     """Trim Unicode white space at both ends (Spark's trim only removes spaces)."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")

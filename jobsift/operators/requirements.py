@@ -65,7 +65,10 @@ class Vocabulary:
     category: dict
 
     @classmethod
-    def load(cls, headings: DataFrame, lexicon: DataFrame) -> "Vocabulary":
+    def load(cls, headings: DataFrame, lexicon: DataFrame, categories: list[str] | None = None) -> "Vocabulary":
+        """Only lexicon rows of ``categories`` count, if given, whatever else a term is listed as."""
+        if categories:
+            lexicon = lexicon.where(F.col("category").isin(*categories))
         h = bounded_rows(headings_normalized(headings).select("norm", "kind"), "headings")
         t = bounded_rows(lexicon_normalized(lexicon).where(F.col("norm") != "").select("norm", "canonical", "category"), "lexicon")
         return cls(

@@ -39,8 +39,8 @@ def snapshot_load_validate(spark: SparkSession, root: str, out: str | None = Non
     out = out or run_folder(spark, "snapshot_load_validate")
     C.quarantine(i.snapshots).write.mode("overwrite").parquet(f"{out}/quarantine")
     valid = C.validated_latest(i.snapshots, i.site).withColumn("capture_date", utc_date(F.col("fetched_at")))
-    valid.write.mode("overwrite").partitionBy("capture_date").parquet(f"{out}/captures")
-    stored = spark.read.parquet(f"{out}/captures")
+    valid.hint("rebalance", "capture_date").write.mode("overwrite").partitionBy("capture_date").parquet(f"{out}/captures")
+    stored = spark.read.schema(valid.schema).parquet(f"{out}/captures")
     return stored.select("crawl_id", "url", "kind", "fetched_at", "status", "message", "html")
 
 
@@ -75,7 +75,7 @@ def retry_recovery(spark: SparkSession, root: str, salts: int = 32) -> DataFrame
 def capture_lag(spark: SparkSession, root: str) -> DataFrame:
     """How long after its crawl began each detail page's deciding capture was made."""
     i = Inputs(spark, root)
-    d = i.latest.where(F.col("kind") == "detail").join(i.crawls.select("crawl_id", "run_ts"), "crawl_id")
+    d = i.latest_fetches.where(F.col("kind") == "detail").join(i.crawls.select("crawl_id", "run_ts"), "crawl_id")
     lag = (F.unix_micros("fetched_at") - F.unix_micros("run_ts")) / F.lit(1_000_000.0)
     return d.select(
         "crawl_id", "url", C.job_id_from_url(F.col("url"), i.site).alias("job_id"), "status",
@@ -88,7 +88,7 @@ def crawl_fetch_stats(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     failed = F.coalesce(F.col("status") != "ok", F.lit(True))
     det = F.col("kind") == "detail"
-    per_crawl = i.latest.groupBy("crawl_id").agg(
+    per_crawl = i.latest_fetches.groupBy("crawl_id").agg(
         F.count_if(~det).alias("search_urls"),
         F.count_if(~det & failed).alias("search_failed"),
         F.count_if(det).alias("detail_urls"),

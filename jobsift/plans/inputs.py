@@ -39,6 +39,11 @@ class Inputs:
     def latest(self) -> DataFrame:
         return latest_captures(self.snapshots, self.site)
 
+    @cached_property
+    def latest_fetches(self) -> DataFrame:
+        """Like ``latest``, without the HTML."""
+        return latest_captures(self.snapshots, self.site, with_html=False)
+
     @cached_property
     def listings(self) -> DataFrame:
         return search_listings(self.latest, self.site)

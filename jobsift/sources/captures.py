@@ -35,11 +35,12 @@ def _capture_order(status: Column, fetched_at: Column) -> Column:
     return F.struct(fetched_at.alias("at"), F.coalesce(status == "ok", F.lit(False)).alias("ok"))
 
 
-def latest_captures(snapshots: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+def latest_captures(snapshots: DataFrame, site: Site = DEFAULT_SITE, with_html: bool = True) -> DataFrame:
     """One capture per (crawl_id, url): the latest, 'ok' winning ties; any status.
 
     Columns: crawl_id, url, kind, fetched_at, status, message, html (the stored response,
-    whatever the status), captures (rows seen for the pair).
+    whatever the status), captures (rows seen for the pair). Without ``with_html`` html is
+    null, and neither read nor shuffled.
     """
     picked = snapshots.groupBy("crawl_id", "url").agg(
         F.max_by(
@@ -47,7 +48,7 @@ def latest_captures(snapshots: DataFrame, site: Site = DEFAULT_SITE) -> DataFram
                 F.col("fetched_at"),
                 F.col("status"),
                 F.col("message"),
-                F.col("solution.response").alias("html"),
+                (F.col("solution.response") if with_html else F.lit(None).cast("string")).alias("html"),
             ),
             _capture_order(F.col("status"), F.col("fetched_at")),
         ).alias("c"),
@@ -142,7 +143,7 @@ def search_frontier(crawls: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 
 def snapshot_scan(frontier: DataFrame, latest: DataFrame) -> DataFrame:
     """Give each requested page its stored answer; requests never captured stay, as failures."""
-    search = latest.where(F.col("kind") == "search").select(
+    search = latest.where(F.contains("url", F.lit("&daterange="))).select(
         "crawl_id", "url", F.lit(True).alias("captured"), "status", "message", "html"
     )
     joined = frontier.join(search, ["crawl_id", "url"], "left")

@@ -17,60 +17,52 @@ from pyspark.sql import functions as F
 from jobsift.operators import tracker as T
 from jobsift.plans.inputs import Inputs
 from jobsift.plans.runs import _enriched, _with_run
-from jobsift.session import run_folder
+from jobsift.session import folder_exists, run_folder
 from jobsift.sources.tables import read_table, stream_table
 
 TRACKER_COLUMNS = ["row_no", "run_id", *T.STORED_COLUMNS, "crawl_id", "page", "pos"]
 
 
-def _appended(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return None
-    if before is not None:
-        df = df.where(F.col("batch_id") < before)
-    return df
+def _earlier(spark: SparkSession, path: str, schema: str, before: int) -> DataFrame:
+    """What earlier batches wrote to ``path``; no rows if none did."""
+    if not folder_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < before)
 
 
-def _last_appended_row(spark: SparkSession, out: str, before: int) -> int:
-    """Largest row number written by earlier batches, from their one-row summaries."""
-    summaries = _appended(spark, f"{out}/batches", before=before)
-    if summaries is None:
-        return 0
-    return summaries.agg(F.max("last_row")).first()[0] or 0
-
-
-def ingest_batch(spark: SparkSession, root: str, out: str, notices: DataFrame, batch_id: int) -> None:
-    """Append the tracker rows of the crawls first named in this batch of notices."""
-    path = f"{out}/tracker"
-    earlier = _appended(spark, path, before=batch_id)
-    crawl_ids = notices.select("crawl_id").distinct()
-    if earlier is not None:
-        crawl_ids = crawl_ids.join(earlier.select("crawl_id"), "crawl_id", "left_anti")
-    i = Inputs(spark, root)
-    i.crawls = i.table("crawls").join(crawl_ids, "crawl_id", "left_semi")
-    i.snapshots = i.table("snapshots").join(crawl_ids, "crawl_id", "left_semi")
-    jobs = _with_run(i, _enriched(i))
-    rows = T.tracker_rows(jobs, T.column_map(i.site), keys=("crawl_id", "page", "pos", "run_ts", "run_id"))
-    stored = i.table("tracker")
-    base = max(T.last_row(stored), _last_appended_row(spark, out, batch_id))
-    numbered = T.number_rows(rows, base).select(*TRACKER_COLUMNS).withColumn("batch_id", F.lit(batch_id))
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
-        numbered.write.mode("overwrite")
+        df.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(path)
     )
-    written = spark.read.parquet(path).where(F.col("batch_id") == batch_id)
-    summary = written.agg(F.max("row_no").alias("last_row"), F.count(F.lit(1)).alias("rows"))
-    summary = summary.withColumn("last_row", F.coalesce("last_row", F.lit(base)).cast("bigint")).withColumn("batch_id", F.lit(batch_id))
-    (
-        summary.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(f"{out}/batches")
-    )
+
+
+def ingest_batch(spark: SparkSession, root: str, out: str, notices: DataFrame, batch_id: int) -> None:
+    """Append the tracker rows of the crawls first named in this batch of notices.
+
+    Every crawl counts as processed afterwards, also one without jobs.
+    """
+    done = _earlier(spark, f"{out}/processed", "crawl_id bigint, batch_id int", batch_id)
+    fresh = notices.select("crawl_id").distinct().join(done.select("crawl_id"), "crawl_id", "left_anti")
+    fresh.write.mode("overwrite").parquet(f"{out}/pending/crawls")
+    crawl_ids = spark.read.schema("crawl_id bigint").parquet(f"{out}/pending/crawls")
+    first, last = crawl_ids.agg(F.min("crawl_id"), F.max("crawl_id")).first()
+    i = Inputs(spark, root)
+    i.crawls = i.table("crawls").join(crawl_ids, "crawl_id", "left_semi")
+    # The range lets Parquet skip the row groups of other crawls.
+    within = F.col("crawl_id").between(F.lit(first), F.lit(last))
+    i.snapshots = i.table("snapshots").where(within).join(crawl_ids, "crawl_id", "left_semi")
+    rows = T.tracker_rows(_with_run(i, _enriched(i)), T.column_map(i.site), keys=("crawl_id", "page", "pos", "run_ts", "run_id"))
+    rows.write.mode("overwrite").parquet(f"{out}/pending/rows")
+    rows = spark.read.schema(rows.schema).parquet(f"{out}/pending/rows")
+    earlier = _earlier(spark, f"{out}/batches", "last_row bigint, batch_id int", batch_id)
+    base = max(T.last_row(i.table("tracker")), earlier.agg(F.max("last_row")).first()[0] or 0)
+    _write_batch(T.number_rows(rows, base).select(*TRACKER_COLUMNS), f"{out}/tracker", batch_id)
+    _write_batch(rows.agg((F.count("*") + base).alias("last_row"), F.count("*").alias("rows")), f"{out}/batches", batch_id)
+    _write_batch(crawl_ids, f"{out}/processed", batch_id)
 
 
 def incremental_tracker_ingest(spark: SparkSession, root: str, out: str | None = None,
@@ -89,7 +81,9 @@ def incremental_tracker_ingest(spark: SparkSession, root: str, out: str | None =
         .start()
     )
     q.awaitTermination()
-    appended = _appended(spark, f"{out}/tracker")
-    if appended is None:
-        return spark.createDataFrame([], read_table(spark, root, "tracker").schema).select("row_no", "run_id", *T.STORED_COLUMNS)
-    return appended.select(*TRACKER_COLUMNS, "batch_id")
+    kinds = {f.name: f.dataType.simpleString() for f in read_table(spark, root, "tracker").schema}
+    kinds |= {"crawl_id": "bigint", "page": "int", "pos": "int"}
+    schema = ", ".join(f"{c} {kinds[c]}" for c in TRACKER_COLUMNS) + ", batch_id int"
+    if not folder_exists(spark, f"{out}/tracker"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out}/tracker")

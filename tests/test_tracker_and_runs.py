@@ -81,7 +81,7 @@ def test_model_errors_and_null_replies(spark, root):
     def factory():
         # Made-up model for the test: fails on bodies mentioning SQL, says nothing for Python.
         def reply(prompt):
-            body = prompt.rsplit("Job description:\n", 1)[-1]
+            body = prompt.rsplit("Advertisement:\n", 1)[-1]
             if "SQL" in body:
                 raise RuntimeError("made-up failure")
             if "Python" in body:
