@@ -8,8 +8,9 @@ collides often enough still meets in one of the others. That keeps passages whic
 documents share, and with them long posting lists, out of the join.
 
 Equal sets are first reduced to one representative. A posting's members are then compared
-with one hub each, by their full sets, and linked into groups. Members of a posting that
-are not in one group after that are compared with each other, so no link is lost, while a
+with one hub each, by their full sets, and linked into groups; those left over are compared
+with a member of the largest group of each posting. Members of a posting that are not in
+one group after that are compared with each other, so no link is lost, while a
 large group of copies never forms all its pairs. Most of them are ruled out beforehand:
 two sets cannot have more shingles in common than either shares with any set at all.
 """
@@ -140,6 +141,14 @@ def shared_sizes(texts: DataFrame, chosen: DataFrame, shingle: int) -> DataFrame
     return sizes.join(own, "rep", "left").select("rep", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"))
 
 
+def still_apart(posted: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of postings that hold more than one group: posting, rep, label, and the posting's largest group."""
+    member = posted.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select("posting", "rep", F.coalesce("label", "rep").alias("label"))
+    parts = member.groupBy("posting", "label").agg(F.count("*").alias("size"))
+    mixed = parts.groupBy("posting").agg(F.max_by("label", "size").alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    return member.join(mixed.select("posting", "largest"), "posting")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents of ``docs`` (doc_id, text) that are copies or near copies of each other.
 
@@ -166,14 +175,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     links = stored(confirmed(best, texts, shingle, percent), folder, "hub_links")
     groups = stored(linked(links, f"{folder}/hub_groups"), folder, "groups")
 
-    # Whatever meets in a posting without being in one group yet, and could be similar.
-    member = posted.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select("posting", "rep", F.coalesce("label", "rep").alias("label"))
-    member = stored(member, folder, "members")
-    parts = member.groupBy("posting", "label").agg(F.count("*").alias("size"))
-    mixed = parts.groupBy("posting").agg(F.max_by("label", "size").alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    open_members = stored(member.join(mixed, "posting"), folder, "open_members")
+    # Who is in no group with the others of a posting: with one member of its largest group.
+    left_over = stored(still_apart(posted, groups), folder, "apart_from_hubs")
+    leaders = left_over.where("label = largest").groupBy("posting").agg(F.min("rep").alias("b"))
+    again = left_over.where("label <> largest").join(leaders, "posting").select(F.col("rep").alias("a"), "b").distinct()
+    links = stored(links.unionByName(confirmed(again, texts, shingle, percent)), folder, "leader_links")
+    groups = stored(linked(links, f"{folder}/leader_groups"), folder, "larger_groups")
+
+    # Whatever is still apart and could be similar: with each other, in the first posting that both have.
+    open_members = stored(still_apart(posted, groups), folder, "open_members")
     sizes = stored(shared_sizes(texts, open_members.select(F.col("rep").alias("doc_id")).distinct(), shingle), folder, "sizes")
-    sized = open_members.join(sizes, "rep")
+    every = open_members.groupBy("rep").agg(F.collect_list("posting").alias("postings"))
+    sized = open_members.join(sizes.join(every, "rep"), "rep")
     smallest = sized.groupBy("posting").agg(F.min("size").alias("smallest"))
 
     def reach(shared: str, total: Column) -> Column:
@@ -181,9 +194,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     partner = F.greatest("smallest", F.ceil(F.col("size") * percent / 100))
     hopeful = sized.join(smallest, "posting").where(reach("shared", F.col("size") + partner)).drop("smallest")
-    left, right = (hopeful.select("posting", "largest", *[F.col(c).alias(f"{c}_{x}") for c in ("rep", "label", "size", "shared")]) for x in "ab")
+    left, right = (hopeful.select("posting", "largest", *[F.col(c).alias(f"{c}_{x}") for c in ("rep", "label", "size", "shared", "postings")]) for x in "ab")
     apart = left.where("label_a <> largest").drop("largest").join(right.drop("largest"), "posting").where(
-        (F.col("label_a") != F.col("label_b")) & reach("shared_a", F.col("size_a") + F.col("size_b")) & reach("shared_b", F.col("size_a") + F.col("size_b")))
+        (F.col("label_a") != F.col("label_b")) & (F.array_min(F.array_intersect("postings_a", "postings_b")) == F.col("posting"))
+        & reach("shared_a", F.col("size_a") + F.col("size_b"))
+        & reach("shared_b", F.col("size_a") + F.col("size_b")))
     apart = apart.select(F.greatest("rep_a", "rep_b").alias("a"), F.least("rep_a", "rep_b").alias("b")).distinct()
     more = stored(confirmed(apart, texts, shingle, percent), folder, "other_links")
     final = linked(links.unionByName(more), f"{folder}/final_groups")
