@@ -83,8 +83,8 @@ def project_listings(listings: DataFrame, site: Site = DEFAULT_SITE) -> DataFram
     )
 
 
-def salary_bounds(listings: DataFrame) -> DataFrame:
-    """Typed salary bounds for listings whose salary is an object."""
+def salary_bounds(listings: DataFrame, also: list[str] | None = None) -> DataFrame:
+    """Typed salary bounds for listings whose salary is an object, with the columns ``also``."""
     s = F.col("salary_fields")
     return listings.where(s.isNotNull()).select(
         "crawl_id",
@@ -95,6 +95,7 @@ def salary_bounds(listings: DataFrame) -> DataFrame:
         _bound(s.max).alias("max_amount"),
         F.when(not_blank(s.currency), s.currency).alias("currency"),
         s.displayValue.alias("display"),
+        *(also or []),
     )
 
 

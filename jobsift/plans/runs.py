@@ -117,13 +117,13 @@ def _store_jobs(spark: SparkSession, i: Inputs, out: str,
     return spark.read.parquet(f"{out}/jobs")
 
 
-def write_json_snapshot(jobs: DataFrame, path: str) -> None:
+def write_json_snapshot(jobs: DataFrame, path: str, with_requirements: bool = True) -> None:
     """UTF-8 JSON lines per run stamp, nulls written out, non-ASCII text unescaped.
 
     Rows are rebalanced on the run stamp first, so a run's rows land in few files (AQE
     still splits a very large run), written in crawl, page and position order.
     """
-    cols = J.JOB_COLUMNS + ["core_requirements"]
+    cols = J.JOB_COLUMNS + ["core_requirements"] * with_requirements
     (
         jobs.hint("rebalance", "run_id")
         .sortWithinPartitions("run_id", "crawl_id", "page", "pos")
@@ -149,6 +149,18 @@ def json_snapshot_export(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.schema(schema).json(f"{out}/json")
 
 
+def full_jobs_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge listings with their detail pages and save the jobs as JSON, without requirements,
+    for users who only need what the board shows. Returns the jobs."""
+    i = Inputs(spark, root)
+    out = out or run_folder(spark, "full_jobs_snapshot")
+    jobs = _with_run(i, _jobs(i))
+    jobs.write.mode("overwrite").parquet(f"{out}/jobs")
+    jobs = spark.read.schema(jobs.schema).parquet(f"{out}/jobs")
+    write_json_snapshot(jobs, f"{out}/json", with_requirements=False)
+    return jobs.select(*KEY, *J.JOB_COLUMNS)
+
+
 def _append(spark: SparkSession, i: Inputs, jobs: DataFrame, out: str) -> DataFrame:
     rows = T.tracker_rows(jobs, T.column_map(i.site), keys=("crawl_id", "page", "pos", "run_ts", "run_id"))
     return T.append_tracker(spark, i.table("tracker"), rows, f"{out}/tracker")

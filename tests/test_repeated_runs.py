@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import csv
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from jobsift.operators import tracker as T
 from jobsift.operators.graph import components, linked
-from jobsift.plans import capture_queries, detail_queries
+from jobsift.operators.jobs import JOB_COLUMNS
+from jobsift.plans import capture_queries, detail_queries, runs
 from jobsift.sources.tables import read_table
 from jobsift.streaming.ingest import ingest_batch
 
@@ -82,3 +84,12 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert labels == {i: 0 for i in range(301)} | {i: 1000 for i in [*range(1000, 1050), 2000]} | {5000: 5000}
     shared = spark.createDataFrame([("b", 1), ("a", 1), ("b", 2), ("c", 2), ("d", 3)], "item string, key long")
     assert {tuple(r) for r in components(shared).collect()} == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)}
+
+
+def test_jobs_without_requirements_are_saved_as_json(spark, root, tmp_path):
+    jobs = {(r["crawl_id"], r["page"], r["pos"]): r for r in runs.full_jobs_snapshot(spark, root, str(tmp_path)).collect()}
+    merged = {(r["crawl_id"], r["page"], r["pos"]): r for r in runs.merge_details(spark, root).collect()}
+    assert jobs.keys() == merged.keys() and all(jobs[k][c] == merged[k][c] for k in jobs for c in jobs[k].asDict())
+    lines = [json.loads(line) for f in (tmp_path / "json").rglob("part-*.json") for line in f.read_text(encoding="utf-8").splitlines()]
+    plain = lambda rows: sorted(json.dumps([r[c] for c in JOB_COLUMNS]) for r in rows)
+    assert plain(lines) == plain(jobs.values()) and all(set(line) == set(JOB_COLUMNS) for line in lines)
