@@ -1,9 +1,8 @@
-"""Vocabularies compiled into column expressions.
+"""Finding the entries of a vocabulary in texts, by joins.
 
-The heading and lexicon tables are small, fixed dimension tables. Rather than join every
-line or word of every ad against them, a job reads the cleaned vocabulary once (refusing
-one larger than ``MAX_ENTRIES``) and compiles it into a literal map or a trie-shaped
-regular expression that executors evaluate JVM-side inside whole-stage code.
+A text is cut at its word edges, and each cut is joined to the terms that begin with the
+same word. Nothing of a vocabulary is collected, so it may hold any number of entries;
+Spark broadcasts a small one by itself.
 """
 
 from __future__ import annotations
@@ -13,8 +12,6 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.text import unicode_trim
 
-MAX_ENTRIES = 20000
-
 # Not a letter or digit: the boundary a term needs on both sides.
 LEFT_EDGE = r"(?<![\p{L}\p{N}])"
 RIGHT_EDGE = r"(?![\p{L}\p{N}])"
@@ -25,73 +22,30 @@ def heading_norm(c: Column) -> Column:
     return F.regexp_replace(F.lower(unicode_trim(c)), r"(?U)\s*:$", "")
 
 
-def bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_ENTRIES + 1).collect()
-    if len(rows) > MAX_ENTRIES:
-        raise ValueError(f"{what} holds more than {MAX_ENTRIES} entries; it is meant to be a small vocabulary")
-    return rows
-
-
-def literal_map(pairs) -> Column:
-    """A map literal from (key, value) pairs; an empty map when there are none."""
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    keys = F.array(*[F.lit(k) for k, _ in pairs])
-    values = F.array(*[F.lit(v) for _, v in pairs])
-    return F.map_from_arrays(keys, values)
-
+def _first_word(c: Column) -> Column:
+    """The letters and digits that ``c`` begins with, else its first character."""
+    return F.regexp_extract(c, r"(?s)^(?:[\p{L}\p{N}]+|.)", 0)
 
-def _escape(ch: str) -> str:
-    if ch.isascii() and not ch.isalnum():
-        return "\\" + ch
-    return ch
 
+def term_mentions(texts: DataFrame, text: str, terms: DataFrame) -> DataFrame:
+    """The rows of ``texts`` without ``text``, once for each place where a term occurs in it,
+    with the term's columns.
 
-def trie_pattern(words) -> str:
-    """Alternation of ``words`` as a trie, longer continuations tried first.
-
-    At any start position the regex engine therefore takes the longest word whose
-    boundaries hold, falling back to shorter ones.
+    ``terms`` has a lower-cased column ``norm``. A term occurs where no letter or digit
+    stands directly before or after it; places may overlap.
     """
-    trie: dict = {}
-    for w in words:
-        node = trie
-        for ch in w:
-            node = node.setdefault(ch, {})
-        node[""] = {}
-
-    def emit(node) -> str:
-        alts = [_escape(ch) + emit(child) for ch, child in sorted(node.items()) if ch != ""]
-        if "" in node:
-            alts.append("")
-        if not alts:
-            return ""
-        if len(alts) == 1:
-            return alts[0]
-        return "(?:" + "|".join(alts) + ")"
-
-    return emit(trie)
-
-
-def term_pattern(words) -> str:
-    """Leftmost-longest whole-term matches, non-overlapping, capture group 1."""
-    return LEFT_EDGE + "(" + trie_pattern(words) + ")" + RIGHT_EDGE
-
-
-def mention_pattern(words) -> str:
-    """The longest whole term starting at every position, overlapping, capture group 1."""
-    return "(?=" + LEFT_EDGE + "(" + trie_pattern(words) + ")" + RIGHT_EDGE + ")"
-
-
-def prefix_terms(words) -> dict:
-    """For each word, the words that are whole-term prefixes of it (itself included):
-    shorter words followed in it by a character that is not a letter or digit."""
-    ws = set(words)
-    out = {}
-    for w in words:
-        found = [w]
-        for i in range(1, len(w)):
-            if w[:i] in ws and not w[i].isalnum():
-                found.append(w[:i])
-        out[w] = found
-    return out
+    longest = terms.agg(F.max(F.length("norm"))).first()[0] or 0
+    # From each word edge on: as much as the longest term, and the character after it.
+    cuts = F.regexp_extract_all(F.lower(F.col(text)), F.lit(rf"(?s){LEFT_EDGE}(?=(\S.{{0,{longest}}}))"), 1)
+    keep = [c for c in texts.columns if c != text]
+    placed = texts.select(*keep, F.explode(cuts).alias("_cut")).withColumn("_word", _first_word(F.col("_cut")))
+    after = F.substring(F.col("_cut"), F.length("norm") + 1, F.lit(1))
+    found = placed.join(terms.withColumn("_word", _first_word(F.col("norm"))), "_word")
+    return found.where(F.startswith("_cut", "norm") & ~after.rlike(r"[\p{L}\p{N}]")).select(*keep, *terms.columns)
+
+
+def any_term(norms: Column) -> Column:
+    """A pattern whose group 1 is the first of ``norms`` (array of text) that stands at a
+    place as a whole term."""
+    quoted = F.transform(norms, lambda t: F.regexp_replace(t, r"([^\p{L}\p{N}])", r"\\$1"))
+    return F.concat(F.lit(LEFT_EDGE + "("), F.array_join(quoted, "|"), F.lit(")" + RIGHT_EDGE))

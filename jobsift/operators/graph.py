@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.session import run_folder
+from jobsift.session import run_folder, stored
 
 
 def linked(pairs: DataFrame, out: str | None = None) -> DataFrame:
@@ -22,14 +22,8 @@ def linked(pairs: DataFrame, out: str | None = None) -> DataFrame:
     Null ends are left out; a pair of equal ends makes a component of one node. Rounds are
     written under ``out``, a new run folder by default.
     """
-    spark = pairs.sparkSession
-    out = out or run_folder(spark, "components")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{out}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
-
-    pairs = stored(pairs.where("a is not null and b is not null").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
+    out = out or run_folder(pairs.sparkSession, "components")
+    pairs = stored(pairs.where("a is not null and b is not null").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), out, "pairs")
     links, n = pairs.where("a <> b"), 0
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -37,7 +31,7 @@ def linked(pairs: DataFrame, out: str | None = None) -> DataFrame:
         up = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         parents = up.groupBy("a").agg(F.min("b").alias("low"))
         down = up.join(parents, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
-        links = stored(down.select("e.a", "e.b").where("a <> b").distinct(), f"round_{n:04d}")
+        links = stored(down.select("e.a", "e.b").where("a <> b").distinct(), out, f"round_{n:04d}")
         n += 1
         nodes = links.groupBy("a").agg(F.count("*").alias("parents")).where("parents > 1").select("a")
         if nodes.unionByName(links.select("a").join(links.select(F.col("b").alias("a")), "a", "left_semi")).isEmpty():

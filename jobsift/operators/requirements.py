@@ -10,8 +10,8 @@ The rules follow the extraction prompt the board's users relied on, made determi
 3. Emit each matched term's canonical once, by first occurrence, joined by ', '.
 
 Headings are whole lines, compared trimmed, lower-cased and without a trailing ':'.
-Section selection runs on the body's line array with higher-order functions, so it is
-a plain column expression: no shuffle, no per-line rows.
+Headings and terms are found by joins, whatever the size of their tables. Only what was found
+for a body comes back to it, where sections and terms are picked by column expressions.
 """
 
 from __future__ import annotations
@@ -22,14 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import pinned, unicode_trim
-from jobsift.functions.vocab import (
-    bounded_rows,
-    heading_norm,
-    literal_map,
-    mention_pattern,
-    prefix_terms,
-    term_pattern,
-)
+from jobsift.functions.vocab import any_term, heading_norm, term_mentions
+from jobsift.session import run_folder, stored
 
 EMITTED_CATEGORIES = ["tool", "skill", "domain"]
 
@@ -58,28 +52,18 @@ def lexicon_normalized(lexicon: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Heading kinds and lexicon terms, compiled for use in column expressions."""
+    """Cleaned headings (norm, kind) and lexicon terms (norm, canonical)."""
 
-    heading_kinds: dict
-    canonical: dict
-    category: dict
+    headings: DataFrame
+    terms: DataFrame
 
     @classmethod
     def load(cls, headings: DataFrame, lexicon: DataFrame, categories: list[str] | None = None) -> "Vocabulary":
         """Only lexicon rows of ``categories`` count, if given, whatever else a term is listed as."""
         if categories:
             lexicon = lexicon.where(F.col("category").isin(*categories))
-        h = bounded_rows(headings_normalized(headings).select("norm", "kind"), "headings")
-        t = bounded_rows(lexicon_normalized(lexicon).where(F.col("norm") != "").select("norm", "canonical", "category"), "lexicon")
-        return cls(
-            heading_kinds={r["norm"]: r["kind"] for r in h},
-            canonical={r["norm"]: r["canonical"] for r in t},
-            category={r["norm"]: r["category"] for r in t},
-        )
-
-    def terms(self, categories=None) -> list:
-        cats = set(categories or EMITTED_CATEGORIES)
-        return sorted(k for k, c in self.category.items() if c in cats)
+        terms = lexicon_normalized(lexicon).where(F.col("norm") != "").select("norm", "canonical")
+        return cls(headings_normalized(headings).select("norm", "kind"), terms)
 
 
 # --- sections -----------------------------------------------------------------------
@@ -92,17 +76,28 @@ def body_lines(body: Column) -> Column:
     return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
 
 
-def with_selected_lines(df: DataFrame, body: str, vocab: Vocabulary, out: str = "selected",
+def _with_heading_kinds(df: DataFrame, body: str, headings: DataFrame) -> DataFrame:
+    """Add ``_kinds``: the headings among the body's lines, with their kinds (null without any).
+
+    Bodies meet their headings by hash. Should two bodies share one, each only gets
+    entries that none of its lines equal.
+    """
+    norms = F.array_distinct(F.transform(body_lines(F.col(body)), heading_norm))
+    lines = df.where(F.col(body).isNotNull()).select(F.xxhash64(body).alias("_body"), F.explode(norms).alias("norm"))
+    found = lines.join(headings, "norm").groupBy("_body").agg(F.map_from_entries(F.collect_set(F.struct("norm", "kind"))).alias("_kinds"))
+    return df.withColumn("_body", F.xxhash64(body)).join(found, "_body", "left").drop("_body")
+
+
+def with_selected_lines(df: DataFrame, body: str, headings: DataFrame, out: str = "selected",
                         whole_body_fallback: bool = False) -> DataFrame:
     """Add ``out``: the body's selected lines as struct(line_no, line, heading, kind).
 
     Requirement lines if any, else responsibility lines, else (when the body has no
     heading line) every line. With ``whole_body_fallback`` a body with neither section
-    kind is used whole. Heading lines themselves are never selected.
+    kind is used whole. Heading lines themselves are never selected. ``df`` is read twice.
     """
-    kinds_map = literal_map(sorted(vocab.heading_kinds.items()))
-    step = df.withColumn("_lines", pinned(body_lines(F.col(body))))
-    step = step.withColumn("_own", pinned(F.transform("_lines", lambda x: F.try_element_at(kinds_map, heading_norm(x)))))
+    step = _with_heading_kinds(df, body, headings).withColumn("_lines", pinned(body_lines(F.col(body))))
+    step = step.withColumn("_own", pinned(F.transform("_lines", lambda x: F.try_element_at("_kinds", heading_norm(x)))))
     n = F.size("_lines")
     idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
     step = step.withColumn("_idx", pinned(idx))
@@ -123,57 +118,44 @@ def with_selected_lines(df: DataFrame, body: str, vocab: Vocabulary, out: str =
         rest = F.when(F.size("_heads") == 0, F.col("_tagged")).otherwise(F.array().cast(_TAGGED))
     chosen = F.when(F.size("_req") > 0, F.col("_req")).when(F.size("_resp") > 0, F.col("_resp")).otherwise(rest)
     chosen = F.when(F.col(body).isNotNull(), chosen)
-    return step.withColumn(out, chosen).drop("_lines", "_own", "_idx", "_heads", "_tagged", "_req", "_resp")
+    return step.withColumn(out, chosen).drop("_kinds", "_lines", "_own", "_idx", "_heads", "_tagged", "_req", "_resp")
 
 
 def requirement_sections(bodies: DataFrame, vocab: Vocabulary, keys) -> DataFrame:
     """One row per selected line of each body (key columns, line_no, line, kind)."""
-    sel = with_selected_lines(bodies, "full_description", vocab, "_sel")
+    bodies = stored(bodies, run_folder(bodies.sparkSession, "requirement_sections"), "bodies")
+    sel = with_selected_lines(bodies, "full_description", vocab.headings, "_sel")
     rows = sel.select(*keys, F.explode_outer("_sel").alias("t")).where(F.col("t").isNotNull())
     return rows.select(*keys, "t.line_no", "t.line", "t.kind")
 
 
 # --- terms --------------------------------------------------------------------------
 
-def core_requirements(text: Column, vocab: Vocabulary) -> Column:
-    """Canonical terms matched in ``text``, once each by first occurrence, joined by ', '.
+def with_terms(df: DataFrame, text: str, terms: DataFrame, out: str) -> DataFrame:
+    """Add ``out``: canonicals of the terms in column ``text``, once each by first occurrence, joined by ', '.
 
-    NULL text gives NULL; text without a match gives ''.
+    NULL text gives NULL; text without a match gives ''. ``df`` is read twice. Texts meet
+    their terms by hash; the pattern is then matched in each text itself.
     """
-    terms = vocab.terms()
-    if not terms:
-        return F.when(text.isNotNull(), F.lit(""))
-    canon = literal_map(sorted((t, vocab.canonical[t]) for t in terms))
-    found = F.regexp_extract_all(F.lower(text), F.lit(term_pattern(terms)), 1)
-    names = F.array_distinct(F.transform(found, lambda m: F.element_at(canon, m)))
-    return F.array_join(names, ", ")
+    texts = df.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("_hash"), text)
+    entry = F.struct((-F.length("norm")).alias("longest_first"), "norm", "canonical")
+    found = term_mentions(texts, text, terms).groupBy("_hash").agg(F.sort_array(F.collect_set(entry)).alias("_terms"))
+    step = df.withColumn("_hash", F.xxhash64(text)).join(found, "_hash", "left")
+    step = step.withColumn("_names", pinned(F.map_from_arrays("_terms.norm", "_terms.canonical")))
+    step = step.withColumn("_found", pinned(F.regexp_extract_all(F.lower(text), any_term(F.col("_terms.norm")), 1)))
+    names = F.array_distinct(F.transform("_found", lambda m: F.element_at("_names", m)))
+    value = F.when(F.col(text).isNotNull(), F.coalesce(F.array_join(names, ", "), F.lit("")))
+    return step.withColumn(out, value).drop("_hash", "_terms", "_names", "_found")
 
 
 def with_core_requirements(df: DataFrame, body: str, vocab: Vocabulary, out: str = "core_requirements") -> DataFrame:
     """Add ``out``: the core requirements of the ad body in column ``body``.
 
     The text read is the selected lines joined by one space (the whole body when it has
-    neither requirement nor responsibility sections). NULL body gives NULL.
+    neither requirement nor responsibility sections). NULL body gives NULL. The rows are
+    stored before headings are looked up, and again with the text that terms are looked up in.
     """
-    sel = with_selected_lines(df, body, vocab, "_sel", whole_body_fallback=True)
-    sel = sel.withColumn("_text", pinned(F.array_join(F.transform("_sel", lambda t: t.line), " ")))
-    return sel.withColumn(out, F.when(F.col(body).isNotNull(), core_requirements(F.col("_text"), vocab))).drop("_sel", "_text")
-
-
-def mentioned_terms(text: Column, vocab: Vocabulary, categories=None) -> Column:
-    """Distinct canonicals of every term occurring in ``text`` as a whole term, ignoring
-    case, overlaps included ('Looker Studio' mentions both Looker Studio and Looker)."""
-    terms = vocab.terms(categories)
-    if not terms:
-        return F.array().cast("array<string>")
-    closure = prefix_terms(terms)
-    allowed = set(terms)
-    canon_sets = literal_map_array({t: sorted({vocab.canonical[p] for p in closure[t] if p in allowed}) for t in terms})
-    found = F.regexp_extract_all(F.lower(text), F.lit(mention_pattern(terms)), 1)
-    return F.array_distinct(F.flatten(F.transform(found, lambda m: F.element_at(canon_sets, m))))
-
-
-def literal_map_array(d: dict) -> Column:
-    keys = F.array(*[F.lit(k) for k in sorted(d)])
-    values = F.array(*[F.array(*[F.lit(v) for v in d[k]]) for k in sorted(d)])
-    return F.map_from_arrays(keys, values)
+    folder = run_folder(df.sparkSession, "core_requirements")
+    sel = with_selected_lines(stored(df, folder, "rows"), body, vocab.headings, "_sel", whole_body_fallback=True)
+    read = sel.withColumn("_text", F.array_join("_sel.line", " ")).drop("_sel")
+    return with_terms(stored(read, folder, "texts"), "_text", vocab.terms, out).drop("_text")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,3 +38,9 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/jobsift/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """``df`` written to ``folder`` once and read back, so that later steps do not compute it again."""
+    df.write.parquet(f"{folder}/{name}")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")

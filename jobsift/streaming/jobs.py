@@ -106,6 +106,8 @@ def stream_crawl_completion(spark: SparkSession, root: str, out: str | None = No
     Repeated notices are dropped by a deduplication whose state the watermark on
     finished_at bounds; the crawls table joins as a static side. Each crawl keeps its
     earliest notice ('complete' winning at equal times) and its duration from run_ts.
+    Notices so old that the watermark may have dropped them are read from the log once
+    the stream has caught up, so the order in which files arrive does not matter.
     """
     from jobsift.sources.tables import read_table
 
@@ -116,17 +118,22 @@ def stream_crawl_completion(spark: SparkSession, root: str, out: str | None = No
         .dropDuplicatesWithinWatermark(["crawl_id", "finished_at", "status", "pages"])
     )
     crawls = read_table(spark, root, "crawls").select("crawl_id", "run_ts")
-    joined = notices.join(crawls, "crawl_id")
-    order = F.struct(F.col("finished_at"), F.coalesce(F.col("status") != "complete", F.lit(True)))
-    first = joined.groupBy("crawl_id").agg(
-        F.min_by(F.struct("run_ts", "finished_at", "status", "pages"), order).alias("n")
-    )
-    _run(first, out, "complete", _publish(f"{out}/result"))
-    r = spark.read.parquet(f"{out}/result")
+    _run(_first_notices(notices.join(crawls, "crawl_id")), out, "complete", _publish(f"{out}/result"))
+    streamed = spark.read.parquet(f"{out}/result").select("crawl_id", "n.*")
+    log = read_table(spark, root, "manifest").select("crawl_id", "finished_at", "status", "pages")
+    newest = log.agg(F.max("finished_at")).first()[0]
+    old = log.where(F.col("finished_at") <= F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {watermark}"))
+    r = _first_notices(streamed.unionByName(old.join(crawls, "crawl_id")))
     secs = (F.unix_micros("n.finished_at") - F.unix_micros("n.run_ts")) / F.lit(1_000_000.0)
     return r.select("crawl_id", "n.run_ts", "n.finished_at", "n.status", "n.pages", secs.alias("duration_seconds"))
 
 
+def _first_notices(notices: DataFrame) -> DataFrame:
+    """Each crawl's earliest notice as a struct ``n``, 'complete' winning at equal times."""
+    order = F.struct(F.col("finished_at"), F.coalesce(F.col("status") != "complete", F.lit(True)))
+    return notices.groupBy("crawl_id").agg(F.min_by(F.struct("run_ts", "finished_at", "status", "pages"), order).alias("n"))
+
+
 # --- SQL stating each final result (DuckDB, tables as views under their names) --------
 
 FETCH_HEALTH_SQL = """

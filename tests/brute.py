@@ -219,14 +219,14 @@ def is_word(c):
     return unicodedata.category(c)[0] in "LN"
 
 
-def vocab(root):
+def vocab(root, cats=("tool", "skill", "domain")):
     heads = defaultdict(set)
     for h in load(root, "headings"):
         heads[hnorm(h["heading"])].add(h["kind"])
     kinds = {k: (v.pop() if len(v) == 1 else "conflict") for k, v in heads.items()}
     terms = defaultdict(list)
     for t in load(root, "lexicon"):
-        if t["category"] in ("tool", "skill", "domain"):
+        if t["category"] in cats:
             terms[t["term"].strip().lower()].append(t)
     canon = {k: min(r["canonical"] for r in v) for k, v in terms.items() if k}
     cat = {k: min(r["category"] for r in v) for k, v in terms.items() if k}

@@ -77,7 +77,7 @@ def test_core_requirements(spark, root):
 
 
 def _mentions(root, cats=("tool", "skill", "domain")):
-    _, canon, cat = B.vocab(root)
+    _, canon, cat = B.vocab(root, cats)
     out = []
     for d in B.details(root):
         if d["full_description"] is not None:

@@ -154,3 +154,22 @@ def test_streams_over_several_batches_equal_one_batch(spark, tmp_path):
     h1 = S.stream_new_ads_hourly(spark, src, str(tmp_path / "h1"))
     h2 = S.stream_new_ads_hourly(spark, str(root), str(tmp_path / "h2"), files_per_batch=1)
     assert sorted(map(repr, h1.collect())) == sorted(map(repr, h2.collect()))
+
+
+def test_crawl_completion_does_not_depend_on_file_order(spark, tmp_path):
+    import os
+    import shutil
+
+    root = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    shutil.copy(f"{root}/crawls.parquet", tmp_path / "crawls.parquet")
+    log = spark.read.parquet(f"{root}/manifest.parquet").toPandas().sort_values("finished_at", ascending=False)
+    (tmp_path / "manifest.parquet").mkdir()
+    size = -(-len(log) // 4)
+    for n in range(4):
+        path = tmp_path / "manifest.parquet" / f"part-{n}.parquet"
+        log.iloc[n * size:(n + 1) * size].to_parquet(path, coerce_timestamps="us", index=False)
+        os.utime(path, (1_000_000 + n, 1_000_000 + n))
+    newest_first = S.stream_crawl_completion(spark, str(tmp_path), files_per_batch=1)
+    at_once = S.stream_crawl_completion(spark, root)
+    assert sorted(map(tuple, newest_first.collect())) == sorted(map(tuple, at_once.collect()))
+    assert at_once.count() == 16

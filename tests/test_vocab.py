@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from jobsift.functions.vocab import prefix_terms, trie_pattern
-from jobsift.operators.requirements import Vocabulary, core_requirements, mentioned_terms, with_core_requirements
+from jobsift.functions.vocab import term_mentions
+from jobsift.operators.requirements import Vocabulary, with_core_requirements, with_terms
 
 TERMS = {
     "python": "Python", "r": "R", "react": "React", "c++": "C++", "c#": "C#", ".net": ".NET",
@@ -16,19 +16,22 @@ TERMS = {
 
 
 @pytest.fixture(scope="module")
-def vocab():
+def vocab(spark):
     kinds = {"qualifications": "requirements", "responsibilities": "responsibilities", "benefits": "other"}
-    return Vocabulary(heading_kinds=kinds, canonical=dict(TERMS), category={t: "tool" for t in TERMS})
+    return Vocabulary(
+        spark.createDataFrame(list(kinds.items()), "norm string, kind string"),
+        spark.createDataFrame(list(TERMS.items()), "norm string, canonical string"),
+    )
 
 
-def run(spark, col_fn, texts):
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    return [r[0] for r in df.select(col_fn(F.col("t"))).collect()]
+def core(spark, vocab, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, t string")
+    return [r["out"] for r in with_terms(df, "t", vocab.terms, "out").orderBy("n").collect()]
 
 
 def test_whole_terms_longest_first(spark, vocab):
     # Made-up ad snippets for the test.
-    got = run(spark, lambda c: core_requirements(c, vocab), [
+    got = core(spark, vocab, [
         "We use React and R daily", "C++ or C#, .NET and Power BI", "MySQL not SQL", "Looker Studio dashboards",
         "Node.js services", "sqlite only", None, "",
     ])
@@ -36,12 +39,27 @@ def test_whole_terms_longest_first(spark, vocab):
 
 
 def test_case_never_matters(spark, vocab):
-    assert run(spark, lambda c: core_requirements(c, vocab), ["PYTHON and python and PyThOn"]) == ["Python"]
+    assert core(spark, vocab, ["PYTHON and python and PyThOn"]) == ["Python"]
 
 
 def test_mentions_include_overlaps(spark, vocab):
-    got = run(spark, lambda c: F.array_sort(mentioned_terms(c, vocab)), ["Looker Studio and Node.js", "ci/cd"])
-    assert got == [["JavaScript", "Looker", "Looker Studio", "Node.js"], ["CI/CD"]]
+    df = spark.createDataFrame([(1, "Looker Studio and Node.js"), (2, "ci/cd"), (3, None), (4, "lookers")], "n int, t string")
+    got = {(r["n"], r["canonical"]) for r in term_mentions(df, "t", vocab.terms).collect()}
+    assert got == {(1, "JavaScript"), (1, "Looker"), (1, "Looker Studio"), (1, "Node.js"), (2, "CI/CD")}
+
+
+def test_large_vocabularies_match_like_small_ones(spark, vocab):
+    many = spark.range(25000)
+    large = Vocabulary(
+        vocab.headings.unionByName(many.selectExpr("concat('heading ', id) AS norm", "'other' AS kind")),
+        vocab.terms.unionByName(many.selectExpr("concat('tool ', id, '+') AS norm", "concat('Tool ', id) AS canonical")),
+    )
+    # Made-up ad bodies for the test.
+    df = spark.createDataFrame([
+        (1, "Heading 24999:\nPython\nQualifications\nTool 24999+ and SQL, tool 2+, tool 3+x"), (2, "tool 17"), (3, ""),
+    ], "n int, body string")
+    got = {r["n"]: r["core_requirements"] for r in with_core_requirements(df, "body", large).collect()}
+    assert got == {1: "Tool 24999, SQL, Tool 2", 2: "", 3: ""}
 
 
 def test_requirements_sections_win_and_lines_rejoin(spark, vocab):
@@ -57,11 +75,6 @@ def test_requirements_sections_win_and_lines_rejoin(spark, vocab):
     assert got == {"a": "Power BI, SQL", "b": "C#", "c": "Python, SQL", "d": None}
 
 
-def test_trie_and_prefix_helpers():
-    assert trie_pattern(["ab", "abc", "b"]) == "(?:ab(?:c|)|b)"
-    assert prefix_terms(["looker", "looker studio", "node.js", "js"])["looker studio"] == ["looker studio", "looker"]
-
-
 def test_command_line_lists_every_job(capsys):
     from jobsift import cli
 
