@@ -12,7 +12,8 @@ with one hub each, by their full sets, and linked into groups; those left over a
 with a member of the largest group of each posting. Members of a posting that are not in
 one group after that are compared with each other, so no link is lost, while a
 large group of copies never forms all its pairs. Most of them are ruled out beforehand:
-two sets cannot have more shingles in common than either shares with any set at all.
+two sets cannot have more shingles in common than either shares with any set at all, and
+longer sketches, of one bit for each of 1,024 further coordinates, must agree often enough.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ COORDINATES = 32
 MIX = np.uint64(0x9E3779B97F4A7C15)
 ODD = np.random.default_rng(7).integers(1 << 62, size=COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SEEDS = np.random.default_rng(8).integers(1 << 63, size=COORDINATES, dtype=np.uint64)
+SKETCH_BITS = 1024
+SKETCH_ODD = np.random.default_rng(9).integers(1 << 62, size=SKETCH_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+SKETCH_SEEDS = np.random.default_rng(10).integers(1 << 63, size=SKETCH_BITS, dtype=np.uint64)
 WORD_HASHES = Remembered(xxhash.xxh3_64_intdigest, 300_000)
 
 
@@ -55,23 +59,43 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(runs ^ (runs >> np.uint64(29)))
 
 
-def signature(found: np.ndarray) -> np.ndarray:
-    """The smallest value of the set under each of 32 re-hashings."""
-    lowest = np.full(COORDINATES, np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(found), 4096):
-        part = found[at:at + 4096]
-        lowest = np.minimum(lowest, ((part[None, :] ^ SEEDS[:, None]) * ODD[:, None]).min(axis=1))
+def signature(found: np.ndarray, seeds: np.ndarray = SEEDS, odd: np.ndarray = ODD) -> np.ndarray:
+    """The smallest value of the set under each of the re-hashings, 32 by default."""
+    lowest, step = np.full(len(seeds), np.iinfo(np.uint64).max, np.uint64), (1 << 17) // len(seeds)
+    for at in range(0, len(found), step):
+        part = found[at:at + step]
+        lowest = np.minimum(lowest, ((part[None, :] ^ seeds[:, None]) * odd[:, None]).min(axis=1))
     return lowest
 
 
-def least_matches(percent: int, missed: float = 1e-6) -> int:
-    """The most coordinates that sets of that similarity share with all but a ``missed`` probability."""
-    p, below = percent / 100, 0.0
-    for n in range(COORDINATES + 1):
-        below += comb(COORDINATES, n) * p**n * (1 - p) ** (COORDINATES - n)
+def sketch(found: np.ndarray) -> np.ndarray:
+    """One bit of each of 1,024 further coordinates, packed into 16 whole numbers."""
+    bits = signature(found, SKETCH_SEEDS, SKETCH_ODD) >> np.uint64(33) & np.uint64(1)
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+def least_equal(p: float, of: int, missed: float = 1e-6) -> int:
+    """How many ``of`` coordinates agree at least, with all but a ``missed`` probability, if each does with probability ``p``."""
+    below = 0.0
+    for n in range(of + 1):
+        below += comb(of, n) * p**n * (1 - p) ** (of - n)
         if below > missed:
             return max(1, n)
-    return COORDINATES
+    return of
+
+
+def least_matches(percent: int) -> int:
+    """The coordinates that sets of that similarity share at least."""
+    return least_equal(percent / 100, COORDINATES)
+
+
+def sketches_agree(a: str, b: str, percent: int) -> Column:
+    """Whether two sketches agree as often as those of sets of that similarity do.
+
+    Bits of equal coordinates are equal, those of others are so half of the time.
+    """
+    differing = sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64))
+    return differing <= SKETCH_BITS - least_equal((1 + percent / 100) / 2, SKETCH_BITS)
 
 
 SIGNED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("coordinates", pa.list_(pa.int64()))])
@@ -141,6 +165,16 @@ def shared_sizes(texts: DataFrame, chosen: DataFrame, shingle: int) -> DataFrame
     return sizes.join(own, "rep", "left").select("rep", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"))
 
 
+def sketched(texts: DataFrame, chosen: DataFrame, shingle: int) -> DataFrame:
+    """The sketch of each of the ``chosen`` documents (doc_id): rep, sketch."""
+
+    @F.pandas_udf("array<long>")
+    def of(column: pd.Series) -> pd.Series:
+        return pd.Series([sketch(shingles(text, shingle)) for text in column])
+
+    return texts.join(chosen, "doc_id", "left_semi").select(F.col("doc_id").alias("rep"), of("text").alias("sketch"))
+
+
 def still_apart(posted: DataFrame, groups: DataFrame) -> DataFrame:
     """Members of postings that hold more than one group: posting, rep, label, and the posting's largest group."""
     member = posted.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select("posting", "rep", F.coalesce("label", "rep").alias("label"))
@@ -184,7 +218,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     # Whatever is still apart and could be similar: with each other, in the first posting that both have.
     open_members = stored(still_apart(posted, groups), folder, "open_members")
-    sizes = stored(shared_sizes(texts, open_members.select(F.col("rep").alias("doc_id")).distinct(), shingle), folder, "sizes")
+    chosen = open_members.select(F.col("rep").alias("doc_id")).distinct()
+    sizes = stored(shared_sizes(texts, chosen, shingle).join(sketched(texts, chosen, shingle), "rep"), folder, "sizes")
     every = open_members.groupBy("rep").agg(F.collect_list("posting").alias("postings"))
     sized = open_members.join(sizes.join(every, "rep"), "rep")
     smallest = sized.groupBy("posting").agg(F.min("size").alias("smallest"))
@@ -194,11 +229,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     partner = F.greatest("smallest", F.ceil(F.col("size") * percent / 100))
     hopeful = sized.join(smallest, "posting").where(reach("shared", F.col("size") + partner)).drop("smallest")
-    left, right = (hopeful.select("posting", "largest", *[F.col(c).alias(f"{c}_{x}") for c in ("rep", "label", "size", "shared", "postings")]) for x in "ab")
+    left, right = (hopeful.select("posting", "largest", *[F.col(c).alias(f"{c}_{x}") for c in ("rep", "label", "size", "shared", "postings", "sketch")]) for x in "ab")
     apart = left.where("label_a <> largest").drop("largest").join(right.drop("largest"), "posting").where(
-        (F.col("label_a") != F.col("label_b")) & (F.array_min(F.array_intersect("postings_a", "postings_b")) == F.col("posting"))
-        & reach("shared_a", F.col("size_a") + F.col("size_b"))
-        & reach("shared_b", F.col("size_a") + F.col("size_b")))
+        (F.col("label_a") != F.col("label_b")) & reach("shared_a", F.col("size_a") + F.col("size_b"))
+        & reach("shared_b", F.col("size_a") + F.col("size_b"))
+        & sketches_agree("sketch_a", "sketch_b", percent)
+        & (F.array_min(F.array_intersect("postings_a", "postings_b")) == F.col("posting")))
     apart = apart.select(F.greatest("rep_a", "rep_b").alias("a"), F.least("rep_a", "rep_b").alias("b")).distinct()
     more = stored(confirmed(apart, texts, shingle, percent), folder, "other_links")
     final = linked(links.unionByName(more), f"{folder}/final_groups")
