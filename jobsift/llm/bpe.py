@@ -74,20 +74,33 @@ def sentencepiece_model(pieces: list[bytes]) -> bytes:
 class Encoder:
     """Encodes texts to little-endian 32-bit ids.
 
-    A text goes to sentencepiece in one call, with a blank between its pre-tokens. No
-    piece holds a blank, so nothing merges across one, and blanks come back as unknown.
+    The ids of pre-tokens are remembered, up to ``most_chars`` characters of them. Those of
+    a text that are new go to sentencepiece in one call, with a blank after each. No piece
+    holds a blank, so nothing merges across one, and blanks come back as unknown.
     """
 
-    def __init__(self, pieces: list[bytes]):
+    def __init__(self, pieces: list[bytes], most_chars: int = 4_000_000):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(pieces))
         self.split = regex.compile(PATTERN).findall
         self.unknown = len(pieces)
+        self.most_chars, self.chars = most_chars, 0
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
+    def learn(self, new: list[str]) -> None:
         # The byte 255 occurs in no text in UTF-8.
-        pre_tokens = visible(b"\xff".join(map(str.encode, self.split(text)))).replace(AS_CHAR[255], " ") if text else ""
-        ids = np.array(self.model.encode(pre_tokens), "<u4")
-        return ids[ids != self.unknown].tobytes()
+        ids = np.array(self.model.encode(visible(b"\xff".join(map(str.encode, new)) + b"\xff").replace(AS_CHAR[255], " ")), "<u4")
+        ends = (4 * np.flatnonzero(ids == self.unknown)).tolist()
+        packed = ids.tobytes()
+        self.known.update(zip(new, (packed[a:b] for a, b in zip([0, *(end + 4 for end in ends)], ends)), strict=True))
+        self.chars += sum(map(len, new))
+
+    def encode(self, text: str | None) -> bytes:
+        if self.chars > self.most_chars:
+            self.known, self.chars = {}, 0
+        pre_tokens = self.split(text) if text else []
+        if new := set(pre_tokens).difference(self.known):
+            self.learn(list(new))
+        return b"".join(map(self.known.__getitem__, pre_tokens))
 
 
 def load_ranks(path: str) -> list[bytes]:
