@@ -126,7 +126,8 @@ def encode(text: Column | str, pieces: list[bytes], spark: SparkSession) -> Colu
         ends = np.cumsum([0] + [len(i) // 4 for i in ids], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
-    return encoded(text)
+    # Else Spark would encode again for each expression that uses the ids.
+    return encoded.asNondeterministic()(text)
 
 
 def decode(ids: Column | str, pieces: list[bytes], spark: SparkSession) -> Column:
