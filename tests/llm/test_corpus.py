@@ -177,3 +177,23 @@ def test_pipeline_stages_keep_columns_and_clean_rows(spark, tmp_path):
         assert empty.count() == 0 and (name == "tokens" or empty.columns == docs.columns)
     out = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(str(r["doc_id"]) for r in out) == ["1", "6", "None"] and all(r["decodes_back"] for r in out)
+
+
+def test_encoder_gives_the_same_ids_after_forgetting():
+    pieces = bpe.load_ranks(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    forgetful, lasting = bpe.Encoder(pieces, most_chars=3), bpe.Encoder(pieces)
+    for text in [*ODD_TEXTS, "one two", "two three two", *ODD_TEXTS]:
+        assert forgetful.encode(text) == lasting.encode(text)
+
+
+def test_sketches_keep_similar_pairs_and_rule_out_unlike_ones(spark):
+    rng = np.random.default_rng(3)
+
+    def pair(size, common):
+        values = rng.integers(1 << 63, size=2 * size - common, dtype=np.uint64)
+        return [near_duplicates.sketch(part).tolist() for part in (values[:size], values[size - common:])]
+
+    # 93 of 107 are common: 0.87. 70 of 130: 0.54.
+    rows = [(*pair(100, common), common == 93) for common in (93, 70) for _ in range(100)]
+    found = spark.createDataFrame(rows, "a array<long>, b array<long>, alike boolean")
+    assert found.where(near_duplicates.sketches_agree("a", "b", 85) != F.col("alike")).count() == 0
