@@ -2,7 +2,7 @@
 
 Fixed cutoffs reject good texts of unusual sources and pass bad ones of others. Here every
 text is measured; quantile sketches of the measures are kept per language and source, and
-a text is rejected if a measure lies far outside the middle half of its own group. Small
+a text is rejected if a measure lies far above the lower quartile of its own group. Small
 groups borrow the merged sketches of their language. Everything is a DataFrame expression.
 """
 
@@ -18,7 +18,7 @@ from jobsift.session import run_folder
 WHITE = r"[ \t-\r]+"
 SYMBOLS = "#*$%&|<>"
 
-#: How far above its group's median each measure of a text may lie in any case.
+#: How far above its group's lower quartile each measure of a text may lie in any case.
 ALLOWED = {"symbols": 0.15, "marks": 0.4, "capitals": 0.3, "repeats": 0.25, "same_lines": 0.5, "word_length": 4.0}
 #: Positions take the low bits of a sort key, the hash of a window the others.
 POSITION_BITS = 24
@@ -94,13 +94,15 @@ def measures(counts: str = "counts") -> dict[str, Column]:
     }
 
 
-def thresholds(counted: DataFrame, counts: str = "counts", least_docs: int = 200, width: float = 3.0) -> DataFrame:
+def thresholds(counted: DataFrame, counts: str = "counts", least_docs: int = 200, width: float = 9.0) -> DataFrame:
     """The highest accepted value of each measure for every (lang, source) in ``counted``.
 
     Quantile sketches are built per language and source over the texts that pass the base
     rules, and merged per language for groups of fewer than ``least_docs`` texts. The
-    limit is the upper quartile plus ``width`` times the distance between the quartiles,
-    but never less than the median plus the measure's allowance.
+    limit is the lower quartile plus ``width`` times the spread around it, but never less
+    than the lower quartile plus the measure's allowance. The spread is the smaller of the
+    distances to the lowest tenth and to the median, so junk cannot lift the limit of its
+    own source unless it makes up three quarters of it.
     """
     values = measures(counts)
     passing = counted.where(~base_failed(counts)).select("lang", "source", *[v.alias(m) for m, v in values.items()])
@@ -113,8 +115,8 @@ def thresholds(counted: DataFrame, counts: str = "counts", least_docs: int = 200
 
     def limit(m: str) -> Column:
         sketch = F.when(F.col("docs") >= least_docs, F.col(m)).otherwise(F.col(f"all_{m}"))
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
-        return F.greatest(high + width * (high - low), middle + ALLOWED[m]).alias(f"most_{m}")
+        lowest, low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.25, 0.5))
+        return (low + F.greatest(width * F.least(low - lowest, middle - low), F.lit(ALLOWED[m]))).alias(f"most_{m}")
 
     return both.select("lang", "source", *[limit(m) for m in values])
 

@@ -95,6 +95,16 @@ def test_thresholds_follow_the_group(spark):
     assert rejected == {300, 2000}
 
 
+@pytest.mark.parametrize("percent", [30, 60])
+def test_junk_does_not_lift_the_limit_of_its_source(spark, percent):
+    # Made-up junk: three symbols after every word.
+    normal, junk = " ".join(f"w{i}" for i in range(60)), " ".join(f"w{i}###" for i in range(60))
+    rows = [(i, junk if i % 100 < percent else normal, "en", "spam") for i in range(300)]
+    counted = quality.text_counts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    kept = {r["doc_id"] for r in quality.with_verdict(counted).where("kept").collect()}
+    assert kept == {i for i in range(300) if i % 100 >= percent}
+
+
 def test_personal_data_and_revealing_words(spark):
     # Invented people and numbers.
     rows = ["mail a@b.c_d@e.f or 1.2.3.4.5.6.7.8 or 256.1.1.1", "call +1 (555) 123-4567, pay 4111 1111 1111 1111", None, ""]
