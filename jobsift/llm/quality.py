@@ -2,8 +2,8 @@
 
 Fixed cutoffs reject good texts of unusual sources and pass bad ones of others. Here every
 text is measured; quantile sketches of the measures are kept per language and source, and
-a text is rejected if a measure lies far above the lower quartile of its own group. Small
-groups borrow the merged sketches of their language. Everything is a DataFrame expression.
+a text is rejected if a measure lies far above the lower quartile of its own group. The
+fewer texts a group has, the more its quantiles lean on those of its language. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -94,15 +94,16 @@ def measures(counts: str = "counts") -> dict[str, Column]:
     }
 
 
-def thresholds(counted: DataFrame, counts: str = "counts", least_docs: int = 200, width: float = 9.0) -> DataFrame:
+def thresholds(counted: DataFrame, counts: str = "counts", language_docs: float = 5.0, width: float = 9.0) -> DataFrame:
     """The highest accepted value of each measure for every (lang, source) in ``counted``.
 
     Quantile sketches are built per language and source over the texts that pass the base
-    rules, and merged per language for groups of fewer than ``least_docs`` texts. The
-    limit is the lower quartile plus ``width`` times the spread around it, but never less
-    than the lower quartile plus the measure's allowance. The spread is the smaller of the
-    distances to the lowest tenth and to the median, so junk cannot lift the limit of its
-    own source unless it makes up three quarters of it.
+    rules, and merged per language. A group's quantiles are averaged with those of its
+    language, which weigh as much as ``language_docs`` texts of the group. The limit is
+    the lower quartile plus ``width`` times the spread around it, but never less than the
+    lower quartile plus the measure's allowance. The spread is the smaller of the distances
+    to the lowest tenth and to the median, so junk cannot lift the limit of its own source
+    unless it makes up three quarters of it.
     """
     values = measures(counts)
     passing = counted.where(~base_failed(counts)).select("lang", "source", *[v.alias(m) for m, v in values.items()])
@@ -112,10 +113,13 @@ def thresholds(counted: DataFrame, counts: str = "counts", least_docs: int = 200
     own = stored(own, run_folder(counted.sparkSession, "quality"), "sketches")
     merged = own.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in values]).withColumnRenamed("lang", "all_lang")
     both = own.join(merged, F.col("lang").eqNullSafe(F.col("all_lang")))
+    own_share = F.col("docs") / (F.col("docs") + language_docs)
 
     def limit(m: str) -> Column:
-        sketch = F.when(F.col("docs") >= least_docs, F.col(m)).otherwise(F.col(f"all_{m}"))
-        lowest, low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.25, 0.5))
+        lowest, low, middle = (
+            own_share * F.kll_sketch_get_quantile_double(m, F.lit(q)) + (1 - own_share) * F.kll_sketch_get_quantile_double(f"all_{m}", F.lit(q))
+            for q in (0.1, 0.25, 0.5)
+        )
         return (low + F.greatest(width * F.least(low - lowest, middle - low), F.lit(ALLOWED[m]))).alias(f"most_{m}")
 
     return both.select("lang", "source", *[limit(m) for m in values])

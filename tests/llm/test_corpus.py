@@ -95,6 +95,14 @@ def test_thresholds_follow_the_group(spark):
     assert rejected == {300, 2000}
 
 
+def test_small_sources_keep_their_own_style(spark):
+    normal, marked = " ".join(f"w{i}" for i in range(60)), " ".join(f"w{i}#" for i in range(60))
+    rows = [(i, normal, "en", "plain") for i in range(3000)] + [(3000, marked, "en", "plain"), (3001, marked, "en", "single")]
+    rows += [(1000 * n + i, marked, "en", f"code{n}") for n in (40, 199, 200) for i in range(n)]
+    counted = quality.text_counts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r["doc_id"] for r in quality.with_verdict(counted).where("not kept").collect()} == {3000, 3001}
+
+
 @pytest.mark.parametrize("percent", [30, 60])
 def test_junk_does_not_lift_the_limit_of_its_source(spark, percent):
     # Made-up junk: three symbols after every word.
