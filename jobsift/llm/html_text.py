@@ -6,7 +6,7 @@ over a sliding window, the text of a page therefore surges where the article beg
 dives where it ends, and everything in between is kept, short paragraphs included.
 
 Blocks that the markup itself names as something else (navigation, adverts, forms,
-comments and the like) count as lines without text. Inside an ``article`` or ``main``
+comments and the like) are left out, unless they turn out to hold the article. Inside an ``article`` or ``main``
 element any text at all keeps the article going, because the page has said where it is.
 """
 
@@ -24,18 +24,21 @@ SURGE = 90
 
 #: Elements whose text is never part of an article.
 NOT_TEXT = {"script", "style", "noscript", "template", "head", "title", "svg", "math", "iframe", "object", "canvas", "audio", "video",
-            "nav", "aside", "footer", "menu", "form", "button", "select", "textarea", "input", "label", "dialog"}
+            "nav", "aside", "footer", "menu", "button", "select", "textarea", "input", "label", "dialog"}
 #: Elements that begin and end a line.
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt",
           "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "legend", "li",
           "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 MAIN = {"article", "main"}
-#: Words in a class or id, or a role, that mark an element as something other than the article.
+#: Words of which a class or id consists, or a role, that mark an element as something other than the article.
 ASIDE_WORDS = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner
     nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar sidebar aside widget
     footer masthead cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe signup login
     comment comments respond reply replies disqus share sharing social related recommended recommendations""".split())
+#: Words that may stand beside those in one name, as in "site-footer".
+PLACE_WORDS = set("""site page main global top bottom left right header primary secondary area block box section list bar links
+    container wrapper wrap inner content item items post posts article articles button buttons form text""".split())
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "form", "menu", "menubar"}
 #: Start tags that end an open paragraph or list item whose end tag is missing.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -43,38 +46,74 @@ WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SPACE = re.compile(r"\s+")
 
 
+def names_aside(name: str) -> bool:
+    """Whether a whole class name or id means something other than the article; "has-sidebar" does not."""
+    words = {w.lower() for w in WORDS.findall(name)}
+    return not words.isdisjoint(ASIDE_WORDS) and words <= ASIDE_WORDS | PLACE_WORDS
+
+
 class Lines(HTMLParser):
-    """Collects (text, length of its links, inside the main element) for every line of a page."""
+    """Collects (text, length of its links, inside the main element) for every line of a page.
+
+    Text in elements that are named as something else is collected too, under the number
+    of the innermost such element, until the whole page shows which of them hold the article.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool]] = []
-        self.open: list[tuple[str, bool]] = []  # element, and whether its text is left out
-        self.text: list[str] = []
-        self.linked = 0
+        self.parts: list[tuple[list[tuple[str, int, int]], bool]] = []  # per line: (text, length if linked, aside), and if in the main element
+        self.open: list[tuple[str, bool, int]] = []  # element, whether its text is left out, and the aside around it
+        self.text: list[tuple[str, int, int]] = []
         self.links = self.hidden = self.main = 0
+        self.aside, self.around = 0, [0]  # the current aside, 0 for none, and the aside around each
 
     def end_line(self) -> None:
-        text = SPACE.sub(" ", "".join(self.text)).strip()
-        if text:
-            self.lines.append((text, self.linked, self.main > 0))
-        self.text, self.linked = [], 0
+        if self.text:
+            self.parts.append((self.text, self.main > 0))
+            self.text = []
+
+    def shown(self) -> list[bool]:
+        """For each aside whether its text counts: if it holds most of the text around it and no article stands outside."""
+        size, in_main = [0] * len(self.around), [0] * len(self.around)
+        for parts, inside in self.parts:
+            for text, linked, aside in parts:
+                n = 0 if linked else len(text.strip())
+                size[aside] += n
+                in_main[aside] += n * inside
+        own_main = list(in_main)
+        for aside in range(len(size) - 1, 0, -1):
+            size[self.around[aside]] += size[aside]
+            in_main[self.around[aside]] += in_main[aside]
+        shown, found = [True], own_main[0] > 0
+        for aside in range(1, len(size)):
+            outer = self.around[aside]
+            most = 2 * size[aside] > size[outer] if in_main[aside] else size[aside] >= SURGE and 5 * size[aside] > 4 * size[outer]
+            shown.append(shown[outer] and most and not found)
+            found = found or shown[aside] and own_main[aside] > 0
+        return shown
+
+    def lines(self) -> list[tuple[str, int, bool]]:
+        shown, out = self.shown(), []
+        for parts, inside in self.parts:
+            seen = [part for part in parts if shown[part[2]]]
+            text = SPACE.sub(" ", "".join(part[0] for part in seen)).strip()
+            if text:
+                out.append((text, sum(part[1] for part in seen), inside))
+        return out
 
     def other(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        """Whether the element holds something other than the article."""
-        if tag in NOT_TEXT or tag == "header" and not self.main:
-            return True
+        """Whether the element holds nothing that a reader of the article sees."""
+        return tag in NOT_TEXT or tag == "header" and not self.main or tag not in ("html", "body") and tag not in MAIN and any(
+            name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value or "")
+            for name, value in attrs)
+
+    def named_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether the element is named as something other than the article."""
         if tag in MAIN or tag in ("html", "body"):
             return False
-        for name, value in attrs:
-            value = value or ""
-            if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
-                return True
-            if name == "role" and value.lower() in ASIDE_ROLES:
-                return True
-            if name in ("class", "id") and any(w.lower() in ASIDE_WORDS for w in WORDS.findall(value)):
-                return True
-        return False
+        return tag == "form" or any(
+            name == "role" and (value or "").lower() in ASIDE_ROLES or name in ("class", "id") and any(map(names_aside, (value or "").split()))
+            for name, value in attrs)
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
@@ -84,11 +123,14 @@ class Lines(HTMLParser):
         while self.open and self.open[-1][0] in ENDS.get(tag, ()):
             self.close_last()
         if tag in VOID or tag == "td" or tag == "th":
-            self.text.append(" ")
+            self.text.append((" ", 0, self.aside))
         if tag in VOID:
             return
         hides = self.other(tag, attrs)
-        self.open.append((tag, hides))
+        self.open.append((tag, hides, self.aside))
+        if not hides and not self.hidden and self.named_aside(tag, attrs):
+            self.around.append(self.aside)
+            self.aside = len(self.around) - 1
         self.hidden += hides
         self.main += tag in MAIN
         self.links += tag == "a"
@@ -98,24 +140,23 @@ class Lines(HTMLParser):
         self.handle_endtag(tag)
 
     def close_last(self) -> None:
-        tag, hides = self.open.pop()
+        tag, hides, aside = self.open.pop()
         if tag in BLOCKS:
             self.end_line()
+        self.aside = aside
         self.hidden -= hides
         self.main -= tag in MAIN
         self.links -= tag == "a"
 
     def handle_endtag(self, tag):
-        if any(tag == name for name, _ in reversed(self.open)):
+        if any(tag == name for name, _, _ in reversed(self.open)):
             while self.open[-1][0] != tag:
                 self.close_last()
             self.close_last()
 
     def handle_data(self, data):
         if not self.hidden:
-            self.text.append(data)
-            if self.links:
-                self.linked += len(data.strip())
+            self.text.append((data, len(data.strip()) if self.links else 0, self.aside))
 
 
 def main_text(html: str | None) -> str:
@@ -124,7 +165,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = page.lines
+    lines = page.lines()
     if any(inside for _, _, inside in lines):
         lines, surge = [line for line in lines if line[2]], 1
     else:

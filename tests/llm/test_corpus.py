@@ -140,6 +140,16 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<script>x</script>")] == ["", "", ""]
 
 
+@pytest.mark.parametrize("name", ["layout has-sidebar", "no-sidebar", "with-comments", "widget"])
+def test_main_text_inside_a_layout_wrapper(name):
+    long = ("words " * 30).strip()
+    for body in (f"<article><p>Short text.</p><p>{long}</p></article>", f"<p>{long}</p><p>{long}</p>"):
+        page = f"<div class='{name}'>{body}<div class='site-footer'>Imprint</div><div id='comments'>me too</div></div><div class='menu'>Home</div>"
+        assert html_text.main_text(page) == re.sub("</p><p>", "\n", re.sub("</?article>|^<p>|</p>$", "", body)).replace("<p>", "").replace("</p>", "")
+    related = f"<p>{long}</p><p>{long}</p><div class='related'><article>Another page</article></div>"
+    assert html_text.main_text(related) == f"{long}\n{long}"
+
+
 def test_tokens_equal_the_reference_encoder(spark):
     pieces = bpe.load_ranks(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
     expected = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks={p: i for i, p in enumerate(pieces)}, special_tokens={})
