@@ -3,7 +3,9 @@
 Markup is stripped to one line of text per block, in page order. In an article the lines
 around each line hold much text; in menus, link lists and notices they hold little. Summed
 over a sliding window, the text of a page therefore surges where the article begins and
-dives where it ends, and everything in between is kept, short paragraphs included.
+dives where it ends, and everything in between is kept, short paragraphs included. Short
+lines at either end, such as a title or a byline, belong to the article as far as no link
+list or left-out block stands between.
 
 Blocks that the markup itself names as something else (navigation, adverts, forms,
 comments and the like) are left out, unless they turn out to hold the article. Inside an ``article`` or ``main``
@@ -20,7 +22,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOW = 3
+#: The text in a window that tells an article from the rest, or this share of the page's fullest window if that is less.
 SURGE = 90
+SURGE_SHARE = 1 / 3
 
 #: Elements whose text is never part of an article.
 NOT_TEXT = {"script", "style", "noscript", "template", "head", "title", "svg", "math", "iframe", "object", "canvas", "audio", "video",
@@ -53,7 +57,7 @@ def names_aside(name: str) -> bool:
 
 
 class Lines(HTMLParser):
-    """Collects (text, length of its links, inside the main element) for every line of a page.
+    """Collects the text of every line of a page, with its links and place.
 
     Text in elements that are named as something else is collected too, under the number
     of the innermost such element, until the whole page shows which of them hold the article.
@@ -92,13 +96,17 @@ class Lines(HTMLParser):
             found = found or shown[aside] and own_main[aside] > 0
         return shown
 
-    def lines(self) -> list[tuple[str, int, bool]]:
-        shown, out = self.shown(), []
+    def lines(self) -> list[tuple[str, int, bool, bool]]:
+        """Each line's text, length of its links, if it is in the main element, and if a left-out block stands before it."""
+        shown, out, gap = self.shown(), [], False
         for parts, inside in self.parts:
             seen = [part for part in parts if shown[part[2]]]
             text = SPACE.sub(" ", "".join(part[0] for part in seen)).strip()
             if text:
-                out.append((text, sum(part[1] for part in seen), inside))
+                out.append((text, sum(part[1] for part in seen), inside, gap))
+                gap = False
+            elif not parts or any(part[0].strip() for part in parts):
+                gap = True
         return out
 
     def other(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -127,6 +135,8 @@ class Lines(HTMLParser):
         if tag in VOID:
             return
         hides = self.other(tag, attrs)
+        if hides and tag in BLOCKS:
+            self.parts.append(([], False))
         self.open.append((tag, hides, self.aside))
         if not hides and not self.hidden and self.named_aside(tag, attrs):
             self.around.append(self.aside)
@@ -166,21 +176,26 @@ def main_text(html: str | None) -> str:
     page.close()
     page.end_line()
     lines = page.lines()
-    if any(inside for _, _, inside in lines):
+    if any(line[2] for line in lines):
         lines, surge = [line for line in lines if line[2]], 1
     else:
         surge = SURGE
-    own = [max(0, len(text) - linked) for text, linked, _ in lines]
+    own = [max(0, len(text) - linked) for text, linked, _, _ in lines]
     around = [sum(own[max(0, i - WINDOW // 2):i + WINDOW // 2 + 1]) for i in range(len(own))]
-    dense = [i for i, size in enumerate(around) if size >= min(surge, max(around))]
-    if not dense or not max(around):
-        return "\n".join(text for text, _, inside in lines if inside)
+    if not any(around):
+        return "\n".join(line[0] for line in lines if line[2])
+    dense = [i for i, size in enumerate(around) if size >= min(surge, SURGE_SHARE * max(around))]
     first, last = dense[0], dense[-1]
     while first < last and not own[first]:  # the window reaches past the article's own ends
         first += 1
     while last > first and not own[last]:
         last -= 1
-    return "\n".join(text for text, _, _ in lines[first:last + 1])
+    plain = [2 * n > len(line[0]) for n, line in zip(own, lines)]
+    while first > 0 and plain[first - 1] and not lines[first][3]:
+        first -= 1
+    while last + 1 < len(lines) and plain[last + 1] and not lines[last + 1][3]:
+        last += 1
+    return "\n".join(line[0] for line in lines[first:last + 1])
 
 
 def article_text(html: Column | str) -> Column:

@@ -150,6 +150,15 @@ def test_main_text_inside_a_layout_wrapper(name):
     assert html_text.main_text(related) == f"{long}\n{long}"
 
 
+def test_main_text_keeps_short_lines_at_its_ends():
+    long = "words " * 30
+    lines = ["A title", "By Somebody", long.strip(), long.strip(), "Short end.", "Last words."]
+    page = "<p>Site name</p><nav>Home</nav>" + "".join(f"<p>{x}</p>" for x in lines) + "<p><a>Next page</a></p><p>Imprint</p>"
+    assert html_text.main_text(page) == "\n".join(lines)
+    short = ["a" * 20, "b" * 30, "c" * 25]
+    assert html_text.main_text("".join(f"<p>{x}</p>" for x in short)) == "\n".join(short)
+
+
 def test_tokens_equal_the_reference_encoder(spark):
     pieces = bpe.load_ranks(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
     expected = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks={p: i for i, p in enumerate(pieces)}, special_tokens={})
