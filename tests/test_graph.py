@@ -90,3 +90,27 @@ def test_near_duplicate_ads_end_to_end(spark, tmp_path):
         spark.read.parquet(f"{src}/{name}.parquet").write.parquet(str(root / f"{name}.parquet"))
     got = {r["job_id"]: (r["group_id"], r["group_size"]) for r in G.near_duplicate_ads(spark, str(root)).collect()}
     assert got == {"1": ("1", 2), "2": ("1", 2)}
+
+
+def test_every_pair_of_near_duplicate_ads_is_found(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    # Made-up ads of 62 words: of each pair, one has three words changed (similarity 0.74) or four (0.67).
+    def page(words):
+        return (f'<html><body><div data-automation="jobAdDetails"><p>{" ".join(words)}</p></div></body></html>',)
+
+    rows, want = [], {}
+    for n in range(40):
+        words = [f"w{n}x{k}" for k in range(62)]
+        changed = [f"new{k}" if k in (10, 20, 30, 40)[:3 + n % 2] else w for k, w in enumerate(words)]
+        a, b = str(1000 + 2 * n), str(1001 + 2 * n)
+        rows += [(1, f"https://jobs.example.com/id/job/{j}", dt.datetime(2026, 3, 1), "ok", "", page(w)) for j, w in ((a, words), (b, changed))]
+        if n % 2 == 0:
+            want |= {a: (a, 2), b: (a, 2)}
+    schema = "crawl_id bigint, url string, fetched_at timestamp, status string, message string, solution struct<response: string>"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/snapshots.parquet")
+    for name in ["crawls", "manifest", "headings", "lexicon", "tracker"]:
+        spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/odd/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {r["job_id"]: (r["group_id"], r["group_size"]) for r in G.near_duplicate_ads(spark, str(tmp_path)).collect()}
+    assert got == want
