@@ -179,6 +179,16 @@ def test_licence_notices(spark):
     assert found == {(300, 1, "MIT"), (301, 0, "Apache")}
 
 
+def test_wrapped_licence_notices(spark):
+    rnd = random.Random(4)
+    words = [" ".join(rnd.choices(["alpha", "beta", "gamma", "delta", "this", "is", "of"], k=15)) for _ in range(300)]
+    gpl = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation."
+    mit = " * Permission is hereby granted, free of charge, to any person\n * obtaining a copy of this software and associated\n * documentation files"
+    docs = texts(spark, words + [f"x y\n\n{gpl}\n\nalpha beta", mit, "Released under the MIT License.\nalpha beta\ngamma"])
+    found = sorted((r["doc_id"], r["paragraph"], r["licence"]) for r in licences.notices(docs, licences.fit(docs)).collect())
+    assert found == [(300, 2, "GPL"), (301, 0, "MIT"), (302, 0, "MIT")]
+
+
 @pytest.mark.parametrize("shingle, percent", [(3, 85), (5, 80)])
 def test_near_duplicates_equal_all_pairs(spark, shingle, percent):
     rnd = random.Random(5)
