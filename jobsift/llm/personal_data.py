@@ -93,28 +93,31 @@ def with_spans(docs: DataFrame, out: str = "spans") -> DataFrame:
     return matches.withColumn(out, pinned(F.sort_array(spans))).drop(found)
 
 
-def revealing_terms(docs: DataFrame, bits_left: float = 1.0, least_contexts: int = 3) -> DataFrame:
+def revealing_terms(docs: DataFrame, bits_left: float = 1.0, least_evidence: float = 1.5) -> DataFrame:
     """Words (term) that give away some personal value found in ``docs`` (text).
 
     A word reveals a value if, once the word is known, at most ``bits_left`` bits of the
     value's information remain: -log2 of the share of the word's occurrences in the corpus
-    that stand beside the value. It must do so in at least ``least_contexts`` different
-    surroundings, so that copies of one passage do not count as evidence.
+    that stand beside the value. That share, times the evidence for it, must reach
+    ``least_evidence``, so that a word seen once is no proof. Each different surrounding is
+    one piece of evidence; copies of the same ones add only the logarithm of their number.
     """
+    near = F.regexp_replace(F.lower("span.near"), PATTERNS["email"], " ")
     beside = with_spans(docs.select("text")).select(F.explode("spans").alias("span")).select(
         F.concat_ws(":", "span.rank", F.regexp_replace("span.value", r"[\s()-]", "")).alias("value"),
         F.xxhash64("span.near").alias("context"),
-        F.explode(F.regexp_extract_all(F.lower("span.near"), F.lit(rf"(?<![^\s]){WORD}(?![\p{{L}}\p{{N}}@])"), F.lit(0))).alias("term"),
+        F.explode(F.regexp_extract_all(near, F.lit(rf"(?<![\p{{L}}\p{{N}}@]){WORD}(?![\p{{L}}\p{{N}}@])"), F.lit(0))).alias("term"),
     )
     together = (
         beside.groupBy("value", "term", "context").agg(F.count("*").alias("times"))
         .groupBy("value", "term").agg(F.sum("times").alias("times"), F.count("*").alias("contexts"))
-        .where(F.col("contexts") >= least_contexts)
+        .withColumn("evidence", F.col("contexts") + F.log10(F.col("times") / F.col("contexts")))
     )
     words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("term"))
     occurrences = words.groupBy("term").agg(F.count("*").alias("occurrences"))
-    left = -F.log2(F.least(F.lit(1.0), F.col("times") / F.col("occurrences")))
-    return together.join(occurrences, "term").where(left <= bits_left).select("term").distinct()
+    share = F.least(F.lit(1.0), F.col("times") / F.col("occurrences"))
+    return together.where(F.col("evidence") >= least_evidence).join(occurrences, "term").where(
+        (-F.log2(share) <= bits_left) & (share * F.col("evidence") >= least_evidence)).select("term").distinct()
 
 
 def with_all_spans(docs: DataFrame, terms: DataFrame, out: str = "spans") -> DataFrame:

@@ -129,6 +129,13 @@ def test_personal_data_and_revealing_words(spark):
     assert out[8] == ("term:0:7", "[TERM] was here")
 
 
+def test_names_in_mail_headers_and_copied_passages_are_revealing(spark):
+    # Invented people.
+    rows = [f'{w} from "Maria Lopez" <m@x.com>' for w in ("Apples", "Pears")] + ["Write to (Quorbin):q@x.org"] * 50 + ["Once Somebody s@x.org"]
+    rows += ["write from once " * 60]
+    assert {r["term"] for r in personal_data.revealing_terms(texts(spark, rows)).collect()} == {"maria", "lopez", "quorbin"}
+
+
 def test_main_text():
     body = "<h1>Title</h1><p>First &amp; <b>best</b>\n line<p>Tiny.</p>"
     wanted = "Title\nFirst & best line\nTiny."
