@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import bpe, decontaminate, html_text, language_id, licences, near_duplicates, personal_data, quality, toxicity, warc
+from jobsift.llm import bpe, decontaminate, fill_in_middle, html_text, language_id, licences, near_duplicates, personal_data, quality, toxicity, warc
 from jobsift.llm.tables import held_out, read, stored
 from jobsift.session import run_folder
 
@@ -96,3 +96,13 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """Copies and near copies among all documents, by runs of three words and a similarity of 0.85."""
     return near_duplicates.near_duplicates(read(spark, root, "documents"), shingle=3, percent=85)
+
+
+def fill_in_middle_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle example and of the text restored from it."""
+    made = fill_in_middle.with_examples(read(spark, root, "documents").select("doc_id", "text"))
+    back = fill_in_middle.restored(F.col("example.form"), F.col("example.output"))
+    return made.select(
+        "doc_id", F.col("example.units").alias("n"), "example.form", "example.prefix_chars", "example.middle_chars",
+        F.sha2("example.output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"),
+    )
