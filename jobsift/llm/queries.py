@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import bpe, decontaminate, fill_in_middle, html_text, language_id, licences, near_duplicates, personal_data, quality, toxicity, warc
+from jobsift.llm import bpe, decontaminate, fill_in_middle, html_text, language_id, licences, near_duplicates, personal_data, phrases, quality, toxicity, warc
 from jobsift.llm.tables import held_out, read, stored
 from jobsift.session import run_folder
 
@@ -106,3 +106,8 @@ def fill_in_middle_examples(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.col("example.units").alias("n"), "example.form", "example.prefix_chars", "example.middle_chars",
         F.sha2("example.output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"),
     )
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language of the documents."""
+    return phrases.collocations(read(spark, root, "documents"))
