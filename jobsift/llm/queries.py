@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import bpe, decontaminate, fill_in_middle, html_text, language_id, licences, near_duplicates, personal_data, phrases, quality, toxicity, warc
+from jobsift.llm import bpe, decontaminate, fill_in_middle, html_text, language_id, licences, mixing, near_duplicates, personal_data, phrases, quality, toxicity, warc
 from jobsift.llm.tables import held_out, read, stored
 from jobsift.session import run_folder
 
@@ -111,3 +111,11 @@ def fill_in_middle_examples(spark: SparkSession, root: str) -> DataFrame:
 def document_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 strongest phrases of two or three words in each language of the documents."""
     return phrases.collocations(read(spark, root, "documents"))
+
+
+def document_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of all sources by weight takes."""
+    docs = read(spark, root, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    mix = mixing.with_draws(stored(docs, run_folder(spark, "document_mix"), "sizes"))
+    taken = F.aggregate("mix.draws", F.lit(0).cast("long"), lambda total, draw: total + draw.words)
+    return mix.select("doc_id", "size", "mix.source_size", "mix.target", taken.alias("taken"))
