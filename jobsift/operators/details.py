@@ -1,9 +1,8 @@
 """Detail pages: the fields a job's own page shows.
 
-Each successfully captured detail page is read once by ``detail_fields``: an
-Arrow-batched pandas UDF that returns all six fields in one struct, so a page's HTML is
-walked a single time whatever the job needs from it. Failed captures give no row; a page
-without markers gives a row of NULLs.
+Each capture is read once by ``detail_fields``: an Arrow-batched pandas UDF that returns
+all six fields in one struct, so a page's HTML is walked a single time whatever the job
+needs from it. A failed capture or a page without markers gives NULLs.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import types as T
 
 from jobsift.config import DEFAULT_SITE, Site
 from jobsift.functions import html_text
+from jobsift.sources.captures import job_id_from_url
 
 # Ship the small HTML reader with the UDF, so executors need no installed package.
 cloudpickle.register_pickle_by_value(html_text)
@@ -37,14 +37,19 @@ def detail_fields(site: Site = DEFAULT_SITE):
     return F.pandas_udf(extract, DETAIL_STRUCT).asNondeterministic()
 
 
-def read_details(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Add the detail fields to detail pages (crawl_id, url, job_id, fetched_at, html).
+def detail_records(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """What each capture of a detail page says: the detail fields in place of its HTML.
 
-    The HTML is dropped right after the read so later shuffles never carry it.
+    ``found`` tells whether there was any HTML.
     """
-    udf = detail_fields(site)
-    keep = [c for c in pages.columns if c != "html"]
-    return pages.select(*keep, udf(F.col("html")).alias("d")).select(*keep, *[F.col("d." + n).alias(n) for n in FIELD_NAMES])
+    keep = [c for c in captures.columns if c != "html"]
+    read = captures.select(*keep, F.col("html").isNotNull().alias("found"), detail_fields(site)(F.col("html")).alias("d"))
+    return read.select(*keep, "found", *[F.col("d." + n).alias(n) for n in FIELD_NAMES])
+
+
+def found_details(records: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """The records of successfully captured pages, with their job id."""
+    return records.where("found").select("crawl_id", "url", job_id_from_url(F.col("url"), site).alias("job_id"), "fetched_at", *FIELD_NAMES)
 
 
 def no_markers(details: DataFrame) -> Column:

@@ -1,8 +1,7 @@
 """Listings: one row per job object on a captured search page.
 
-Each page's state is reduced to a small map of place names before its job array is
-exploded, so the (large) state never travels with exploded rows; each job's JSON is
-parsed once after the explode. The row key is (crawl_id, page, pos): page from the URL, pos from 0 in page order.
+Each capture's state is reduced to its listings' fields and a small map of place names where
+it is scanned, so neither HTML nor state is shuffled. The row key is (crawl_id, page, pos): page from the URL, pos from 0 in page order.
 The same id on two pages or positions gives two rows.
 """
 
@@ -13,8 +12,7 @@ from pyspark.sql import functions as F
 
 from jobsift.config import DEFAULT_SITE, Site
 from jobsift.functions.text import nonzero_number, not_blank, plain_decimal, query_slug
-from jobsift.operators.state import JSON_OPTIONS, page_states
-from jobsift.sources.captures import ok_pages
+from jobsift.operators.state import JSON_OPTIONS, bad_page_reason, page_states
 
 # Top-level listing fields, each kept as raw JSON text so that an odd value in one field
 # (a number for an id, a reference for an advertiser) never voids the whole listing.
@@ -25,13 +23,22 @@ RAW_LISTING = (
 SALARY = "displayValue string, min string, max string, currency string"
 
 
-def explode_listings(states: DataFrame) -> DataFrame:
-    """One row per element of each page's search results, in page order, no cutoff."""
-    raw = states.select(
-        "crawl_id", "url", "page", "places", F.posexplode_outer("jobs").alias("pos", "job")
-    ).where(F.col("pos").isNotNull())
-    f = F.from_json(F.col("job"), RAW_LISTING, JSON_OPTIONS)
-    parsed = raw.select("crawl_id", "url", "page", F.col("pos").cast("int").alias("pos"), "places", f.alias("f"))
+def search_records(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """What each capture of a search page says, without its HTML or state.
+
+    Adds to crawl_id, url, fetched_at and ok: page, reason (why paging would stop there, null
+    for a good page), search_key, n_jobs, listings (the raw fields of its jobs) and places.
+    """
+    states = page_states(captures, site)
+    fields = F.transform("jobs", lambda job: F.from_json(job, RAW_LISTING, JSON_OPTIONS))
+    return states.select(
+        "crawl_id", "url", "fetched_at", "ok", "page", bad_page_reason(F.col("html").isNotNull()).alias("reason"),
+        "search_key", "n_jobs", fields.alias("listings"), "places")
+
+
+def explode_listings(pages: DataFrame) -> DataFrame:
+    """One row per listing of each page (``search_records``), in page order, no cutoff."""
+    parsed = pages.select("crawl_id", "url", "page", "places", F.posexplode("listings").alias("pos", "f"))
     ref = F.from_json(F.col("f.location"), "struct<__ref: string>", JSON_OPTIONS)["__ref"]
     return parsed.select(
         "crawl_id",
@@ -104,13 +111,8 @@ def drop_unidentified(listings: DataFrame) -> DataFrame:
     return listings.where(not_blank(F.col("job_id")))
 
 
-def search_listings(latest: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """All listings on the latest 'ok' capture of every search URL, no cutoff."""
-    return explode_listings(page_states(ok_pages(latest, "search", require_html=False), site))
-
-
-def sightings(latest: DataFrame, crawls: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+def sightings(listings: DataFrame, crawls: DataFrame) -> DataFrame:
     """Listings with an id, tied to their crawl's run time and search slug."""
-    ids = drop_unidentified(search_listings(latest, site))
+    ids = drop_unidentified(listings)
     runs = crawls.select("crawl_id", "run_ts", "query", query_slug(F.col("query")).alias("query_slug"))
     return ids.join(runs, "crawl_id")

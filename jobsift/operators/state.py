@@ -102,13 +102,12 @@ def bad_page_reason(captured_ok: Column) -> Column:
     )
 
 
-def state_entries(states: DataFrame) -> DataFrame:
-    """One row per top-level state entry (repeated keys once, first value), with the
-    entity's ``__typename`` when it is a string."""
-    keys = states.select(
-        "crawl_id", "url", "state", F.explode_outer(F.array_distinct(F.map_keys("state"))).alias("entity_key")
-    ).where(F.col("entity_key").isNotNull())
-    value = F.try_parse_json(F.try_element_at(F.col("state"), F.col("entity_key")))
-    tn = F.try_variant_get(value, "$.__typename", "string")
-    is_string = F.schema_of_variant(F.try_variant_get(value, "$.__typename", "variant")) == "STRING"
-    return keys.select("crawl_id", "url", "entity_key", F.when(is_string, tn).alias("typename"))
+def state_entries(state: Column) -> Column:
+    """The state's top-level entries (repeated keys once, first value): entity_key, and typename,
+    the entity's ``__typename`` when it is a string."""
+    def entry(key: Column) -> Column:
+        value = F.try_variant_get(F.try_parse_json(F.try_element_at(state, key)), "$.__typename", "variant")
+        typename = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+        return F.struct(key.alias("entity_key"), typename.alias("typename"))
+
+    return F.transform(F.array_distinct(F.map_keys(state)), entry)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from jobsift.functions.dates import utc_date
 from jobsift.functions.text import not_blank
 from jobsift.operators.listings import explode_listings
-from jobsift.operators.state import bad_page_reason, page_states
 from jobsift.plans.inputs import Inputs
 from jobsift.session import run_folder
 from jobsift.sources import captures as C
@@ -154,14 +153,10 @@ def crawl_stop_reasons(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _frontier_reasons(i: Inputs) -> DataFrame:
-    frontier = C.search_frontier(i.crawls, i.site)
-    scan = C.snapshot_scan(frontier, i.latest)
-    states = page_states(scan.withColumnRenamed("page", "req_page"), i.site)
-    ok = F.col("captured") & (F.col("status") == "ok") & F.col("html").isNotNull()
-    return states.select(
-        "crawl_id", F.col("req_page").alias("page"), bad_page_reason(ok).alias("reason"),
-        F.coalesce(F.size("jobs"), F.lit(0)).alias("n_jobs"), "jobs", "places", "url",
-    )
+    pages = i.search_pages.withColumn("captured", F.lit(True)).drop("page")
+    scan = C.search_frontier(i.crawls, i.site).join(pages, ["crawl_id", "url"], "left")
+    reason = F.when(F.col("captured"), F.col("reason")).otherwise("fetch_failed")
+    return scan.select("crawl_id", "page", reason.alias("reason"), "n_jobs", "listings", "places", "url")
 
 
 def kept_pages(i: Inputs) -> DataFrame:

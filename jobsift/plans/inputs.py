@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from jobsift.config import DEFAULT_SITE, Site
 from jobsift.functions.text import query_slug
-from jobsift.operators.details import read_details
-from jobsift.operators.listings import search_listings, sightings
+from jobsift.operators.details import detail_records, found_details
+from jobsift.operators.listings import explode_listings, search_records, sightings
 from jobsift.operators.requirements import Vocabulary
-from jobsift.sources.captures import detail_pages, latest_captures
-from jobsift.sources.tables import read_table
+from jobsift.sources.captures import latest_captures, latest_records, page_captures
+from jobsift.sources.tables import read_table, spread_if_small, table_path
 
 
 class Inputs:
@@ -44,17 +44,29 @@ class Inputs:
         """Like ``latest``, without the HTML."""
         return latest_captures(self.snapshots, self.site, with_html=False)
 
+    def captures(self, kind: str) -> DataFrame:
+        """Every capture of the 'search' or 'detail' pages, with HTML, to be read where it is scanned."""
+        pages = page_captures(self.snapshots, kind, self.site)
+        return spread_if_small(pages, table_path(self.root, "snapshots"), "crawl_id", "url")
+
+    @cached_property
+    def search_pages(self) -> DataFrame:
+        """What the latest capture of every search URL says."""
+        return latest_records(search_records(self.captures("search"), self.site))
+
     @cached_property
     def listings(self) -> DataFrame:
-        return search_listings(self.latest, self.site)
+        """All listings on the latest capture of every search URL, no cutoff."""
+        return explode_listings(self.search_pages)
 
     @cached_property
     def sightings(self) -> DataFrame:
-        return sightings(self.latest, self.crawls, self.site)
+        return sightings(self.listings, self.crawls)
 
     @cached_property
     def details(self) -> DataFrame:
-        return read_details(detail_pages(self.latest, self.site), self.site)
+        """The detail record of every successfully captured detail page."""
+        return found_details(latest_records(detail_records(self.captures("detail"), self.site)), self.site)
 
     @cached_property
     def vocab(self) -> Vocabulary:

@@ -6,7 +6,9 @@ more than once in a crawl (retries, duplicates), so every job first picks one ca
 per (crawl_id, url): the latest, an 'ok' capture winning at equal times.
 
 The pick is a grouped ``max_by``: it combines map-side before the shuffle, so a URL
-captured thousands of times (a featured ad) never lands whole in one task.
+captured thousands of times (a featured ad) never lands whole in one task. Jobs that need
+what a page says, not its HTML, read every capture where it is scanned and pick among the
+records found (``latest_records``), so that HTML is not shuffled.
 """
 
 from __future__ import annotations
@@ -66,19 +68,20 @@ def latest_captures(snapshots: DataFrame, site: Site = DEFAULT_SITE, with_html:
     )
 
 
-def ok_pages(latest: DataFrame, kind: str, require_html: bool = True) -> DataFrame:
-    """Latest captures of one kind ('search' or 'detail') whose status is 'ok'."""
-    cond = (F.col("kind") == kind) & (F.col("status") == "ok")
-    if require_html:
-        cond = cond & F.col("html").isNotNull()
-    return latest.where(cond)
+def page_captures(snapshots: DataFrame, kind: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Every capture of the search or detail pages, with its HTML if it succeeded.
 
+    Columns: crawl_id, url, fetched_at, ok (the status), html (null unless ok).
+    """
+    ok = F.coalesce(F.col("status") == "ok", F.lit(False))
+    return snapshots.where(page_kind(F.col("url"), site) == kind).select(
+        "crawl_id", "url", "fetched_at", ok.alias("ok"), F.when(ok, F.col("solution.response")).alias("html"))
 
-def detail_pages(latest: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Successfully captured detail pages with their job id."""
-    return ok_pages(latest, "detail").select(
-        "crawl_id", "url", job_id_from_url(F.col("url"), site).alias("job_id"), "fetched_at", "html"
-    )
+
+def latest_records(records: DataFrame) -> DataFrame:
+    """Of the records of each (crawl_id, url), that of the latest capture, an ok one winning ties."""
+    values = F.struct(*[c for c in records.columns if c not in ("crawl_id", "url")])
+    return records.groupBy("crawl_id", "url").agg(F.max_by(values, F.struct("fetched_at", "ok")).alias("c")).select("crawl_id", "url", "c.*")
 
 
 # --- validation ---------------------------------------------------------------------

@@ -38,6 +38,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def spread_if_small(df: DataFrame, path: str, *keys: str, split: int = 128 << 20) -> DataFrame:
+    """Deal the rows read from ``path`` over all cores, by ``keys``, if its files are too small for that.
+
+    A table with at least ``split`` bytes for each core is left as its files are.
+    """
+    spark = df.sparkSession
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    size = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(place).getLength()
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(2 * cores, *keys) if size < cores * split else df
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
