@@ -30,32 +30,30 @@ def with_meaning(names: DataFrame, name: str, lexicon: DataFrame) -> DataFrame:
     return found.withColumn("meaning", meaning).withColumn("meaning_key", name_key(meaning)).drop("_term", "canonical")
 
 
-def requirement_gaps(lists: DataFrame, requirements: str, skills: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """For each different text in column ``requirements``, names separated by commas: which of them
-    no row of ``skills`` meets.
+def requirement_gaps(texts: DataFrame, skills: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """For each different ``text``, names separated by commas: which of them no row of ``skills`` meets.
 
-    Returns the text, ``required`` and ``missing`` (counts of different meanings),
-    ``requirements_gap`` (the unmet names as first written, joined by ', ') and ``unmet`` (their
-    meanings). A null text requires nothing.
+    Returns text, ``required`` and ``missing`` (counts of different meanings), ``requirements_gap``
+    (the unmet names as first written, joined by ', ') and ``unmet`` (their meanings). A null text
+    requires nothing.
     """
-    known = with_meaning(skills, "skill", lexicon).select("meaning_key").distinct().withColumn("_met", F.lit(True))
-    texts = lists.select(requirements).distinct()
-    names = texts.select(requirements, F.posexplode(F.split(requirements, ",")).alias("_pos", "_name"))
-    names = names.withColumn("_name", unicode_trim("_name")).where("_name <> ''")
-    meant = with_meaning(names, "_name", lexicon).join(known, "meaning_key", "left")
-    first = F.min(F.struct("_pos", "_name", "meaning", F.col("_met").isNull().alias("unmet"))).alias("r")
-    each = meant.groupBy(requirements, "meaning_key").agg(first)
-    listed = each.groupBy(requirements).agg(
-        F.count("*").alias("required"), F.sort_array(F.collect_list(F.when(F.col("r.unmet"), F.col("r")))).alias("_unmet"))
-    found = texts.join(listed, F.col(requirements).eqNullSafe(listed[requirements]), "left").select(
-        texts[requirements], F.coalesce("required", F.lit(0)).cast("long").alias("required"), F.coalesce("_unmet", F.array().cast(listed.schema["_unmet"].dataType)).alias("_unmet"))
-    return found.select(
-        requirements, "required", F.size("_unmet").cast("long").alias("missing"),
-        F.array_join("_unmet._name", ", ").alias("requirements_gap"), F.col("_unmet.meaning").alias("unmet"))
+    known = with_meaning(skills, "skill", lexicon).select("meaning_key").distinct().withColumn("met", F.lit(True))
+    texts = texts.select("text").distinct()
+    names = texts.select("text", F.posexplode(F.split("text", ",")).alias("pos", "name")).withColumn("name", unicode_trim(F.col("name")))
+    meant = with_meaning(names.where("name <> ''"), "name", lexicon).join(known, "meaning_key", "left")
+    # Names of one meaning count once, as first written.
+    each = meant.groupBy("text", "meaning_key").agg(F.min(F.struct("pos", "name", "meaning", "met")).alias("first"))
+    unmet = F.sort_array(F.collect_list(F.when(F.col("first.met").isNull(), F.col("first"))))
+    listed = each.groupBy("text").agg(F.count("*").alias("required"), unmet.alias("unmet"))
+    return texts.join(listed, "text", "left").select(
+        "text", F.coalesce("required", F.lit(0)).cast("long").alias("required"),
+        F.coalesce(F.size("unmet"), F.lit(0)).cast("long").alias("missing"),
+        F.coalesce(F.array_join("unmet.name", ", "), F.lit("")).alias("requirements_gap"),
+        F.coalesce("unmet.meaning", F.array().cast("array<string>")).alias("unmet"))
 
 
 def with_requirement_gaps(rows: DataFrame, requirements: str, skills: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add the columns of ``requirement_gaps`` to every row; each different text is looked up once."""
-    found = requirement_gaps(rows, requirements, skills, lexicon).withColumnRenamed(requirements, "_text")
-    return rows.drop("required", "missing", "requirements_gap", "unmet").join(
-        found, F.col(requirements).eqNullSafe(F.col("_text"))).drop("_text")
+    """Add required, missing, requirements_gap and unmet (see ``requirement_gaps``) for the list in column
+    ``requirements`` to every row. Each different text is looked up once."""
+    found = requirement_gaps(rows.select(F.col(requirements).alias("text")), skills, lexicon)
+    return rows.join(found.withColumnRenamed("text", "_text"), F.col(requirements).eqNullSafe(F.col("_text"))).drop("_text")

@@ -13,7 +13,7 @@ from jobsift.operators.details import detail_records, found_details
 from jobsift.operators.listings import explode_listings, search_records, sightings
 from jobsift.operators.requirements import Vocabulary
 from jobsift.sources.captures import latest_captures, latest_records, page_captures
-from jobsift.sources.tables import read_table, spread_if_small, table_path
+from jobsift.sources.tables import only_known, read_table, spread_if_small, table_path
 
 
 class Inputs:
@@ -72,5 +72,15 @@ class Inputs:
     def vocab(self) -> Vocabulary:
         return Vocabulary.load(self.table("headings"), self.table("lexicon"))
 
+    def of_crawls(self, crawl_ids: DataFrame) -> Inputs:
+        """The same tables with only the given crawls (crawl_id) and their captures."""
+        part = Inputs(self.spark, self.root, self.site)
+        part.crawls = self.crawls.join(crawl_ids, "crawl_id", "left_semi")
+        first, last = crawl_ids.agg(F.min("crawl_id"), F.max("crawl_id")).first()
+        # The range lets Parquet skip the row groups of other crawls.
+        within = F.col("crawl_id").between(F.lit(first), F.lit(last))
+        part.snapshots = only_known(self.snapshots.where(within), crawl_ids, "crawl_id")
+        return part
+
     def crawl_slugs(self) -> DataFrame:
         return self.crawls.select("crawl_id", "run_ts", query_slug(F.col("query")).alias("query_slug"))

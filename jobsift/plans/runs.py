@@ -37,14 +37,15 @@ def _identified(i: Inputs) -> DataFrame:
     return L.drop_unidentified(_collected(i))
 
 
-def _jobs(i: Inputs) -> DataFrame:
+def merged_jobs(i: Inputs) -> DataFrame:
+    """Listings with an id that a crawl collected, merged with their detail pages."""
     return J.merge_details(_identified(i), i.details)
 
 
-def _enriched(i: Inputs, replies: DataFrame | None = None) -> DataFrame:
+def enriched_jobs(i: Inputs, replies: DataFrame | None = None) -> DataFrame:
     """Merged jobs with core requirements: the model's replies when given, else the
     lexicon rules evaluated row by row (cheap, so no distinct-and-join round trip)."""
-    jobs = _jobs(i)
+    jobs = merged_jobs(i)
     if replies is not None:
         return J.attach_requirements(jobs, replies)
     return J.attach_lexicon_requirements(jobs, i.vocab)
@@ -57,23 +58,23 @@ def search_listings_run(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_details(spark: SparkSession, root: str) -> DataFrame:
     """Listings with an id joined to their crawl's detail page, fields merged into jobs."""
-    return _jobs(Inputs(spark, root))
+    return merged_jobs(Inputs(spark, root))
 
 
 def detail_enrichment_run(spark: SparkSession, root: str) -> DataFrame:
     """Per-job stage: merged jobs with their core requirements attached."""
-    return _enriched(Inputs(spark, root))
+    return enriched_jobs(Inputs(spark, root))
 
 
 def model_requirements(spark: SparkSession, root: str, model_factory: Callable) -> DataFrame:
     """Replies of a caller-supplied model for each distinct ad body of the merged jobs."""
-    return J.model_replies(_jobs(Inputs(spark, root)), model_factory)
+    return J.model_replies(merged_jobs(Inputs(spark, root)), model_factory)
 
 
 def _stored_merge(spark: SparkSession, i: Inputs, out: str) -> DataFrame:
     """Merged jobs written once under ``out`` and read back, so asking a model and
     attaching its replies both start from the same rows without recomputing them."""
-    _jobs(i).write.mode("overwrite").parquet(f"{out}/merged")
+    merged_jobs(i).write.mode("overwrite").parquet(f"{out}/merged")
     return spark.read.parquet(f"{out}/merged")
 
 
@@ -87,13 +88,13 @@ def attach_model_requirements(spark: SparkSession, root: str, model_factory: Cal
 
 def attach_requirements(spark: SparkSession, root: str) -> DataFrame:
     """Merged jobs with requirement replies (from the lexicon rules) attached."""
-    return _enriched(Inputs(spark, root))
+    return enriched_jobs(Inputs(spark, root))
 
 
 def tracker_rows(spark: SparkSession, root: str) -> DataFrame:
     """Enriched jobs projected into the sixteen tracker columns, keyed by listing."""
     i = Inputs(spark, root)
-    return T.tracker_rows(_enriched(i), T.column_map(i.site))
+    return T.tracker_rows(enriched_jobs(i), T.column_map(i.site))
 
 
 def _with_run(i: Inputs, jobs: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def _store_jobs(spark: SparkSession, i: Inputs, out: str,
     ``replies`` maps merged jobs to model replies; without it the lexicon rules apply.
     """
     if replies is None:
-        enriched = _enriched(i)
+        enriched = enriched_jobs(i)
     else:
         merged = _stored_merge(spark, i, out)
         enriched = J.attach_requirements(merged, replies(merged))
@@ -154,7 +155,7 @@ def full_jobs_snapshot(spark: SparkSession, root: str, out: str | None = None) -
     for users who only need what the board shows. Returns the jobs."""
     i = Inputs(spark, root)
     out = out or run_folder(spark, "full_jobs_snapshot")
-    jobs = _with_run(i, _jobs(i))
+    jobs = _with_run(i, merged_jobs(i))
     jobs.write.mode("overwrite").parquet(f"{out}/jobs")
     jobs = spark.read.schema(jobs.schema).parquet(f"{out}/jobs")
     write_json_snapshot(jobs, f"{out}/json", with_requirements=False)
@@ -269,6 +270,6 @@ def untracked_jobs(spark: SparkSession, root: str) -> DataFrame:
 
     i = Inputs(spark, root)
     tracked = i.table("tracker").select(unicode_trim(F.col("url")).alias("url")).where(F.col("url") != "")
-    jobs = _jobs(i).withColumn("_u", unicode_trim(F.col("url")))
+    jobs = merged_jobs(i).withColumn("_u", unicode_trim(F.col("url")))
     fresh = jobs.join(tracked.withColumnRenamed("url", "_u"), "_u", "left_anti")
     return fresh.select(*KEY, "job_id", "title", "company", "url")

@@ -84,6 +84,15 @@ def latest_records(records: DataFrame) -> DataFrame:
     return records.groupBy("crawl_id", "url").agg(F.max_by(values, F.struct("fetched_at", "ok")).alias("c")).select("crawl_id", "url", "c.*")
 
 
+def latest_and_known(records: DataFrame, until: str) -> DataFrame:
+    """Both views of each (crawl_id, url) in one pass: ``latest``, the record ``latest_records``
+    picks, and ``known``, the one it would have picked at time ``until`` (null if there was none)."""
+    values = F.struct(*[c for c in records.columns if c not in ("crawl_id", "url", until)])
+    order = F.struct("fetched_at", "ok")
+    return records.groupBy("crawl_id", "url").agg(
+        F.max_by(values, order).alias("latest"), F.max_by(values, F.when(F.col("fetched_at") <= F.col(until), order)).alias("known"))
+
+
 # --- validation ---------------------------------------------------------------------
 
 def invalid_reason(status: Column, response: Column) -> Column:

@@ -7,6 +7,7 @@ Schemas are declared so that a job never depends on inference.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "crawls": "crawl_id bigint, query string, daterange int, max_pages int, run_ts timestamp",
@@ -17,6 +18,7 @@ SCHEMAS = {
     "manifest": "crawl_id bigint, finished_at timestamp, pages int, status string",
     "headings": "heading string, kind string",
     "lexicon": "term string, canonical string, category string",
+    "user_skills": "skill string",
     "tracker": (
         "row_no bigint, run_id string, apply boolean, posted_date string, company string, "
         "role string, city string, source string, send_via string, cv_version string, "
@@ -50,6 +52,15 @@ def spread_if_small(df: DataFrame, path: str, *keys: str, split: int = 128 << 20
     return df.repartition(2 * cores, *keys) if size < cores * split else df
 
 
+def only_known(df: DataFrame, keys: DataFrame, key: str, most: int = 1_000_000) -> DataFrame:
+    """Leave out rows whose ``key`` is not in ``keys``, before anything costly is done with them.
+
+    Beyond ``most`` keys, which would be too many to broadcast, all rows stay: the caller joins
+    the keys in any case, and then with smaller rows.
+    """
+    return df.join(F.broadcast(keys.select(key)), key, "left_semi") if keys.limit(most + 1).count() <= most else df
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from jobsift.operators import tracker as T
 from jobsift.plans.inputs import Inputs
-from jobsift.plans.runs import _enriched, _with_run
+from jobsift.plans.runs import _with_run, enriched_jobs
 from jobsift.session import folder_exists, run_folder
 from jobsift.sources.tables import read_table, stream_table
 
@@ -49,13 +49,8 @@ def ingest_batch(spark: SparkSession, root: str, out: str, notices: DataFrame, b
     fresh = notices.select("crawl_id").distinct().join(done.select("crawl_id"), "crawl_id", "left_anti")
     fresh.write.mode("overwrite").parquet(f"{out}/pending/crawls")
     crawl_ids = spark.read.schema("crawl_id bigint").parquet(f"{out}/pending/crawls")
-    first, last = crawl_ids.agg(F.min("crawl_id"), F.max("crawl_id")).first()
-    i = Inputs(spark, root)
-    i.crawls = i.table("crawls").join(crawl_ids, "crawl_id", "left_semi")
-    # The range lets Parquet skip the row groups of other crawls.
-    within = F.col("crawl_id").between(F.lit(first), F.lit(last))
-    i.snapshots = i.table("snapshots").where(within).join(crawl_ids, "crawl_id", "left_semi")
-    rows = T.tracker_rows(_with_run(i, _enriched(i)), T.column_map(i.site), keys=("crawl_id", "page", "pos", "run_ts", "run_id"))
+    i = Inputs(spark, root).of_crawls(crawl_ids)
+    rows = T.tracker_rows(_with_run(i, enriched_jobs(i)), T.column_map(i.site), keys=("crawl_id", "page", "pos", "run_ts", "run_id"))
     rows.write.mode("overwrite").parquet(f"{out}/pending/rows")
     rows = spark.read.schema(rows.schema).parquet(f"{out}/pending/rows")
     earlier = _earlier(spark, f"{out}/batches", "last_row bigint, batch_id int", batch_id)
