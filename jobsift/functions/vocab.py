@@ -1,8 +1,7 @@
 """Finding the entries of a vocabulary in texts, by joins.
 
-A text is cut at its word edges, and each cut is joined to the terms that begin with the
-same word. Nothing of a vocabulary is collected, so it may hold any number of entries;
-Spark broadcasts a small one by itself.
+The words of a text are joined to the terms that hold them. Nothing of a vocabulary is
+collected, so it may hold any number of entries; Spark broadcasts a small one by itself.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.functions.text import unicode_trim
+from jobsift.functions.text import pinned, unicode_trim
 
 # Not a letter or digit: the boundary a term needs on both sides.
 LEFT_EDGE = r"(?<![\p{L}\p{N}])"
@@ -22,26 +21,36 @@ def heading_norm(c: Column) -> Column:
     return F.regexp_replace(F.lower(unicode_trim(c)), r"(?U)\s*:$", "")
 
 
-def _first_word(c: Column) -> Column:
-    """The letters and digits that ``c`` begins with, else its first character."""
-    return F.regexp_extract(c, r"(?s)^(?:[\p{L}\p{N}]+|.)", 0)
+def words(text: Column) -> Column:
+    """The different runs of letters and digits, and other characters, of a text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+|\S"), F.lit(0)))
+
+
+def with_contained_terms(texts: DataFrame, text: str, terms: DataFrame, out: str) -> DataFrame:
+    """Add ``out``: the ``terms`` (norm, canonical) that ``text`` contains, longest first; null without any.
+
+    A text is looked up by its different words and a term by its longest word, so a text only
+    meets terms that share a word with it. Texts meet what was found for them by hash;
+    whether a term is in a text is then tested on the text itself. ``texts`` is read twice.
+    """
+    longest = F.array_max(F.transform(words(F.col("norm")), lambda w: F.struct(F.length(w).alias("size"), w.alias("word")))).word
+    each = texts.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("_text"), F.explode(words(F.lower(text))).alias("_word"))
+    entry = F.struct((-F.length("norm")).alias("longest_first"), "norm", "canonical")
+    found = each.join(terms.withColumn("_word", longest), "_word").groupBy("_text").agg(F.sort_array(F.collect_set(entry)).alias("_candidates"))
+    step = texts.withColumn("_text", F.xxhash64(text)).join(found, "_text", "left").withColumn("_lower", pinned(F.lower(text)))
+    inside = pinned(F.filter("_candidates", lambda t: F.contains(F.col("_lower"), t.norm)))
+    return step.withColumn(out, inside).drop("_text", "_candidates", "_lower")
 
 
 def term_mentions(texts: DataFrame, text: str, terms: DataFrame) -> DataFrame:
-    """The rows of ``texts`` without ``text``, once for each place where a term occurs in it,
-    with the term's columns.
+    """The rows of ``texts`` without ``text``, once for each term (norm, canonical) that occurs in it.
 
-    ``terms`` has a lower-cased column ``norm``. A term occurs where no letter or digit
-    stands directly before or after it; places may overlap.
+    ``norm`` is lower-cased. A term occurs where no letter or digit stands directly before or
+    after it; places may overlap. ``texts`` is read twice.
     """
-    longest = terms.agg(F.max(F.length("norm"))).first()[0] or 0
-    # From each word edge on: as much as the longest term, and the character after it.
-    cuts = F.regexp_extract_all(F.lower(F.col(text)), F.lit(rf"(?s){LEFT_EDGE}(?=(\S.{{0,{longest}}}))"), 1)
-    keep = [c for c in texts.columns if c != text]
-    placed = texts.select(*keep, F.explode(cuts).alias("_cut")).withColumn("_word", _first_word(F.col("_cut")))
-    after = F.substring(F.col("_cut"), F.length("norm") + 1, F.lit(1))
-    found = placed.join(terms.withColumn("_word", _first_word(F.col("norm"))), "_word")
-    return found.where(F.startswith("_cut", "norm") & ~after.rlike(r"[\p{L}\p{N}]")).select(*keep, *terms.columns)
+    found = with_contained_terms(texts, text, terms, "_terms").withColumn("_lower", pinned(F.lower(text)))
+    whole = F.filter("_terms", lambda t: F.rlike(F.col("_lower"), any_term(F.array(t.norm))))
+    return found.withColumn("_terms", whole).select(*[c for c in texts.columns if c != text], F.inline("_terms")).drop("longest_first")
 
 
 def any_term(norms: Column) -> Column:

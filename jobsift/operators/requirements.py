@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import pinned, unicode_trim
-from jobsift.functions.vocab import any_term, heading_norm, term_mentions
+from jobsift.functions.vocab import any_term, heading_norm, with_contained_terms
 from jobsift.session import run_folder, stored
 
 EMITTED_CATEGORIES = ["tool", "skill", "domain"]
@@ -134,28 +134,28 @@ def requirement_sections(bodies: DataFrame, vocab: Vocabulary, keys) -> DataFram
 def with_terms(df: DataFrame, text: str, terms: DataFrame, out: str) -> DataFrame:
     """Add ``out``: canonicals of the terms in column ``text``, once each by first occurrence, joined by ', '.
 
-    NULL text gives NULL; text without a match gives ''. ``df`` is read twice. Texts meet
-    their terms by hash; the pattern is then matched in each text itself.
+    NULL text gives NULL; text without a match gives ''. ``df`` is read twice.
     """
-    texts = df.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("_hash"), text)
-    entry = F.struct((-F.length("norm")).alias("longest_first"), "norm", "canonical")
-    found = term_mentions(texts, text, terms).groupBy("_hash").agg(F.sort_array(F.collect_set(entry)).alias("_terms"))
-    step = df.withColumn("_hash", F.xxhash64(text)).join(found, "_hash", "left")
+    step = with_contained_terms(df, text, terms, "_terms")
     step = step.withColumn("_names", pinned(F.map_from_arrays("_terms.norm", "_terms.canonical")))
-    step = step.withColumn("_found", pinned(F.regexp_extract_all(F.lower(text), any_term(F.col("_terms.norm")), 1)))
+    pattern = F.when(F.size("_terms") > 0, any_term(F.col("_terms.norm")))
+    step = step.withColumn("_found", pinned(F.regexp_extract_all(F.lower(text), pattern, 1)))
     names = F.array_distinct(F.transform("_found", lambda m: F.element_at("_names", m)))
     value = F.when(F.col(text).isNotNull(), F.coalesce(F.array_join(names, ", "), F.lit("")))
-    return step.withColumn(out, value).drop("_hash", "_terms", "_names", "_found")
+    return step.withColumn(out, value).drop("_terms", "_names", "_found")
 
 
 def with_core_requirements(df: DataFrame, body: str, vocab: Vocabulary, out: str = "core_requirements") -> DataFrame:
     """Add ``out``: the core requirements of the ad body in column ``body``.
 
     The text read is the selected lines joined by one space (the whole body when it has
-    neither requirement nor responsibility sections). NULL body gives NULL. The rows are
-    stored before headings are looked up, and again with the text that terms are looked up in.
+    neither requirement nor responsibility sections). NULL body gives NULL. Each different
+    body is looked up once: ads are captured again by every crawl that lists them. The rows are
+    stored before that, and the different texts before terms are looked up in them.
     """
     folder = run_folder(df.sparkSession, "core_requirements")
-    sel = with_selected_lines(stored(df, folder, "rows"), body, vocab.headings, "_sel", whole_body_fallback=True)
-    read = sel.withColumn("_text", F.array_join("_sel.line", " ")).drop("_sel")
-    return with_terms(stored(read, folder, "texts"), "_text", vocab.terms, out).drop("_text")
+    rows = stored(df, folder, "rows").withColumn("_digest", F.sha2(body, 256))
+    bodies = rows.where(F.col(body).isNotNull()).select("_digest", F.col(body).alias("text")).distinct()
+    sel = with_selected_lines(bodies, "text", vocab.headings, "_sel", whole_body_fallback=True)
+    texts = stored(sel.select("_digest", F.array_join("_sel.line", " ").alias("text")), folder, "texts")
+    return rows.join(with_terms(texts, "text", vocab.terms, out).select("_digest", out), "_digest", "left").drop("_digest")
