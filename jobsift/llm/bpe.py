@@ -74,16 +74,16 @@ def sentencepiece_model(pieces: list[bytes]) -> bytes:
 class Encoder:
     """Encodes texts to little-endian 32-bit ids.
 
-    The ids of pre-tokens are remembered, up to ``most_chars`` characters of them. Those of
+    The ids of pre-tokens are remembered, in about ``most_bytes`` of memory. Those of
     a text that are new go to sentencepiece in one call, with a blank after each. No piece
     holds a blank, so nothing merges across one, and blanks come back as unknown.
     """
 
-    def __init__(self, pieces: list[bytes], most_chars: int = 4_000_000):
+    def __init__(self, pieces: list[bytes], most_bytes: int = 30_000_000):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(pieces))
         self.split = regex.compile(PATTERN).findall
         self.unknown = len(pieces)
-        self.most_chars, self.chars = most_chars, 0
+        self.most_bytes, self.bytes = most_bytes, 0
         self.known: dict[str, bytes] = {}
 
     def learn(self, new: list[str]) -> None:
@@ -92,11 +92,11 @@ class Encoder:
         ends = (4 * np.flatnonzero(ids == self.unknown)).tolist()
         packed = ids.tobytes()
         self.known.update(zip(new, (packed[a:b] for a, b in zip([0, *(end + 4 for end in ends)], ends)), strict=True))
-        self.chars += sum(map(len, new))
+        self.bytes += 250 * len(new) + 2 * sum(map(len, new))  # both objects and their place in the dictionary
 
     def encode(self, text: str | None) -> bytes:
-        if self.chars > self.most_chars:
-            self.known, self.chars = {}, 0
+        if self.bytes > self.most_bytes:
+            self.known, self.bytes = {}, 0
         pre_tokens = self.split(text) if text else []
         if new := set(pre_tokens).difference(self.known):
             self.learn(list(new))

@@ -235,7 +235,7 @@ def test_pipeline_stages_keep_columns_and_clean_rows(spark, tmp_path):
 
 def test_encoder_gives_the_same_ids_after_forgetting():
     pieces = bpe.load_ranks(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
-    forgetful, lasting = bpe.Encoder(pieces, most_chars=3), bpe.Encoder(pieces)
+    forgetful, lasting = bpe.Encoder(pieces, most_bytes=3), bpe.Encoder(pieces)
     for text in [*ODD_TEXTS, "one two", "two three two", *ODD_TEXTS]:
         assert forgetful.encode(text) == lasting.encode(text)
 
