@@ -51,22 +51,3 @@ def components(edges: DataFrame, item: str = "item", key: str = "key", out: str
     labels = linked(e.join(first, "key").select(F.col("item").alias("a"), "b"), out).withColumnRenamed("node", "item")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("item", "label", "size")
-
-
-def with_minhash(df: DataFrame, tokens: str, out: str, num_hashes: int, shingle: int = 3) -> DataFrame:
-    """Add ``out``: the MinHash signature (array<bigint>) of the word shingles in ``tokens``.
-
-    Each shingle is hashed once; the k-th hash function re-hashes that value with seed k.
-    """
-    from jobsift.functions.text import pinned
-
-    t = F.col(tokens)
-    n = F.size(t)
-    starts = F.when(n >= shingle, F.sequence(F.lit(1), n - shingle + 1)).otherwise(F.array(F.lit(1)))
-    hashed = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(t, i, shingle), " ")))
-    step = df.withColumn("_shingle_hashes", pinned(hashed))
-    sig = F.transform(
-        F.sequence(F.lit(0), F.lit(num_hashes - 1)),
-        lambda k: F.array_min(F.transform(F.col("_shingle_hashes"), lambda h: F.xxhash64(k, h))),
-    )
-    return step.withColumn(out, sig).drop("_shingle_hashes")

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import brute as B
 from compare import expect
+from jobsift.operators.graph import components
 from jobsift.plans import graph_queries as G
 
 
@@ -39,78 +40,7 @@ def test_company_alias_groups(spark, root):
     expect(G.company_alias_groups(spark, root), want)
 
 
-def test_near_duplicates_group_reposted_bodies(spark):
-    from pyspark.sql import functions as F
-
-    from jobsift.operators.graph import components, with_minhash
-
-    # Made-up ad bodies for the test: 2 is a repost of 1 with one word changed, 3 differs.
-    text = "build and maintain data pipelines in python and sql for the finance team every day with airflow and spark"
-    rows = [("1", text), ("2", text.replace("every day", "each day")), ("3", "design posters and brand campaigns for retail")]
-    df = spark.createDataFrame(rows, "job_id string, body string")
-    toks = df.select("job_id", F.split("body", " ").alias("tokens"))
-    sig = with_minhash(toks, "tokens", "sig", 64).select("job_id", "sig").collect()
-    s = {r["job_id"]: r["sig"] for r in sig}
-    same = sum(a == b for a, b in zip(s["1"], s["2"])) / 64
-    other = sum(a == b for a, b in zip(s["1"], s["3"])) / 64
-    assert same > 0.5 and other < 0.2
+def test_items_that_share_keys_are_grouped(spark):
     edges = spark.createDataFrame([("a", "k1"), ("b", "k1"), ("b", "k2"), ("c", "k2"), ("d", "k3")], "item string, key string")
     got = {r["item"]: (r["label"], r["size"]) for r in components(edges).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1)}
-
-
-def test_near_duplicate_ads_end_to_end(spark, tmp_path):
-    import datetime as dt
-    import os
-
-    src = f"{os.environ['TEST_DATA_DIR']}/odd"
-    root = tmp_path / "tables"
-    # Made-up detail pages for the test: job 2 reposts job 1's ad with one word changed,
-    # job 3 is a different ad, job 4 repeats job 3 under the same id in another crawl.
-    words = ("analyse loan book performance build credit scoring models in python and sql "
-             "present findings to the risk committee monthly and maintain airflow pipelines "
-             "for the data platform team in jakarta").split()
-    first = " ".join(words)
-    second = " ".join(w if w != "monthly" else "weekly" for w in words)
-    other = "design posters brochures and social media assets for retail campaigns using figma and photoshop"
-
-    def page(body):
-        return f'<html><body><div data-automation="jobAdDetails"><p>{body}</p></div></body></html>'
-
-    t = dt.datetime(2026, 3, 1, 0, 0)
-    rows = [
-        (1, "https://jobs.example.com/id/job/1", t, "ok", "", (page(first),)),
-        (1, "https://jobs.example.com/id/job/2", t, "ok", "", (page(second),)),
-        (1, "https://jobs.example.com/id/job/3", t, "ok", "", (page(other),)),
-        (2, "https://jobs.example.com/id/job/3", t, "ok", "", (page(other),)),
-    ]
-    schema = "crawl_id bigint, url string, fetched_at timestamp, status string, message string, solution struct<response: string>"
-    spark.createDataFrame(rows, schema).write.parquet(str(root / "snapshots.parquet"))
-    for name in ["crawls", "manifest", "headings", "lexicon", "tracker"]:
-        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(str(root / f"{name}.parquet"))
-    got = {r["job_id"]: (r["group_id"], r["group_size"]) for r in G.near_duplicate_ads(spark, str(root)).collect()}
-    assert got == {"1": ("1", 2), "2": ("1", 2)}
-
-
-def test_every_pair_of_near_duplicate_ads_is_found(spark, tmp_path):
-    import datetime as dt
-    import os
-
-    # Made-up ads of 62 words: of each pair, one has three words changed (similarity 0.74) or four (0.67).
-    def page(words):
-        return (f'<html><body><div data-automation="jobAdDetails"><p>{" ".join(words)}</p></div></body></html>',)
-
-    rows, want = [], {}
-    for n in range(40):
-        words = [f"w{n}x{k}" for k in range(62)]
-        changed = [f"new{k}" if k in (10, 20, 30, 40)[:3 + n % 2] else w for k, w in enumerate(words)]
-        a, b = str(1000 + 2 * n), str(1001 + 2 * n)
-        rows += [(1, f"https://jobs.example.com/id/job/{j}", dt.datetime(2026, 3, 1), "ok", "", page(w)) for j, w in ((a, words), (b, changed))]
-        if n % 2 == 0:
-            want |= {a: (a, 2), b: (a, 2)}
-    schema = "crawl_id bigint, url string, fetched_at timestamp, status string, message string, solution struct<response: string>"
-    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/snapshots.parquet")
-    for name in ["crawls", "manifest", "headings", "lexicon", "tracker"]:
-        spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/odd/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
-    got = {r["job_id"]: (r["group_id"], r["group_size"]) for r in G.near_duplicate_ads(spark, str(tmp_path)).collect()}
-    assert got == want
