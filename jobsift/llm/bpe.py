@@ -142,6 +142,24 @@ def decode(ids: Column | str, pieces: list[bytes], spark: SparkSession) -> Colum
     return decoded(ids)
 
 
+def round_trip(text: Column | str, pieces: list[bytes], spark: SparkSession) -> Column:
+    """Each text encoded and decoded in one pass through Python: a struct of ``ids`` (array<int>), the
+    same ``packed`` as little-endian 32-bit integers, and the bytes ``decoded`` from them."""
+    encoder = shared(spark, pieces, Encoder)
+    known = shared(spark, pieces)
+
+    @F.arrow_udf("ids array<int>, packed binary, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        encode_one, piece = encoder().encode, known().__getitem__
+        packed = [encode_one(t.as_py()) for t in texts]
+        ids = np.frombuffer(b"".join(packed), "<i4")
+        ends = np.cumsum([0] + [len(p) // 4 for p in packed], dtype=np.int32)
+        decoded = pa.array((b"".join(map(piece, ids[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:])), pa.binary())
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(ids)), pa.array(packed, pa.binary()), decoded], ["ids", "packed", "decoded"])
+
+    return both.asNondeterministic()(text)
+
+
 def ids_digest(ids: Column | str) -> Column:
     """SHA-256 of each list of ids as little-endian unsigned 32-bit integers, in lower-case hex."""
 

@@ -39,7 +39,7 @@ SEEDS = np.random.default_rng(8).integers(1 << 63, size=COORDINATES, dtype=np.ui
 SKETCH_BITS = 1024
 SKETCH_ODD = np.random.default_rng(9).integers(1 << 62, size=SKETCH_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SKETCH_SEEDS = np.random.default_rng(10).integers(1 << 63, size=SKETCH_BITS, dtype=np.uint64)
-WORD_HASHES = Remembered(xxhash.xxh3_64_intdigest, 300_000)
+WORD_HASHES = Remembered(xxhash.xxh3_64_intdigest, 100_000)
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -105,7 +105,7 @@ def signed(docs: DataFrame, shingle: int) -> DataFrame:
     """Size, key and signature of each document's (doc_id, text) shingle set; empty sets have no key."""
 
     def sign(batches):
-        for batch in batches:
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
             rows = []
             for text in batch.column(1).to_pylist():
                 found = shingles(text, shingle)
@@ -121,15 +121,15 @@ def signed(docs: DataFrame, shingle: int) -> DataFrame:
 def confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets reach the similarity."""
 
-    @F.pandas_udf("boolean")
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
+    @F.arrow_udf("boolean")
+    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
         sets = Remembered(lambda text: shingles(text, shingle), 1000)
         out = []
         for x, y in zip(a, b):
-            x, y = sets[x], sets[y]
+            x, y = sets[x.as_py()], sets[y.as_py()]
             both = len(np.intersect1d(x, y, assume_unique=True))
             out.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pd.Series(out, dtype=bool)
+        return pa.array(out, pa.bool_())
 
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))

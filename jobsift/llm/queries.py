@@ -52,10 +52,10 @@ def token_digests(spark: SparkSession, root: str, rank_file: str | None = None)
     ``rank_file`` defaults to the byte-level vocabulary in the folder TOKENIZER_DIR.
     """
     pieces = bpe.load_ranks(rank_file or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
-    docs = read(spark, root, "documents").select("doc_id", bpe.encode("text", pieces, spark).alias("ids"))
+    docs = read(spark, root, "documents").select("doc_id", bpe.round_trip("text", pieces, spark).alias("tokens"))
     return docs.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), bpe.ids_digest("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", pieces, spark), 256).alias("decoded_sha256"),
+        "doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"), F.sha2("tokens.packed", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
