@@ -75,9 +75,9 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, rank_file: str | N
     ``rank_file`` defaults to the byte-level vocabulary in the folder TOKENIZER_DIR.
     """
     pieces = bpe.load_ranks(rank_file or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encode("text", pieces, spark).alias("ids"))
-    same = bpe.decode("ids", pieces, spark) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", same.alias("decodes_back"))
+    encoded = docs.select("doc_id", "lang", "source", "text", bpe.round_trip("text", pieces, spark).alias("tokens"))
+    same = F.col("tokens.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return encoded.select("doc_id", "lang", "source", F.size("tokens.ids").cast("long").alias("n_tokens"), "tokens.ids", same.alias("decodes_back"))
 
 
 STAGES = [
