@@ -9,11 +9,25 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from jobsift.plans import capture_queries, detail_queries, graph_queries, listing_queries, runs, sighting_queries, vocab_queries
+from jobsift.plans import (
+    capture_queries,
+    coverage_queries,
+    detail_queries,
+    graph_queries,
+    listing_queries,
+    runs,
+    screening_queries,
+    sighting_queries,
+    tracker_queries,
+    vocab_queries,
+)
 from jobsift.streaming import ingest
 from jobsift.streaming import jobs as streams
 
-MODULES = [listing_queries, sighting_queries, capture_queries, detail_queries, vocab_queries, graph_queries, runs, streams, ingest]
+MODULES = [
+    listing_queries, sighting_queries, capture_queries, coverage_queries, detail_queries, vocab_queries, graph_queries,
+    tracker_queries, screening_queries, runs, streams, ingest,
+]
 
 
 def jobs() -> dict:
