@@ -25,8 +25,8 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def held_out(doc_id: Column | str) -> Column:
-    """True for the quarter of ids that models never learn from."""
-    return F.crc32(F.coalesce(F.col(doc_id) if isinstance(doc_id, str) else doc_id, F.lit("")).cast("string")) % 4 == 2
+    """True for the quarter of ids that models never learn from; a null id counts as ''."""
+    return F.crc32(F.coalesce((F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string"), F.lit(""))) % 4 == 2
 
 
 def shared(spark: SparkSession, value: object, build: Callable = lambda value: value) -> Callable[[], object]:
