@@ -9,19 +9,23 @@ documents share, and with them long posting lists, out of the join.
 
 Equal sets are first reduced to one representative. A posting's members are then compared
 with one hub each, by their full sets, and linked into groups; those left over are compared
-with a member of the largest group of each posting. Members of a posting that are not in
-one group after that are compared with each other, so no link is lost, while a
-large group of copies never forms all its pairs. Most of them are ruled out beforehand:
-two sets cannot have more shingles in common than either shares with any set at all, and
-longer sketches, of one bit for each of 1,024 further coordinates, must agree often enough.
+with a member of the largest group of each posting.
+
+Members of a posting that are still in different groups after that are described by how
+they differ from the shingles that are usual in the posting's largest group. Two sets are similar exactly if
+few enough of their differences are not common to both. So sets close to the usual one are
+similar without being compared, and any other similar pair has differences in common,
+some of them among the rarest of each. Only sets that meet there, and whose signatures
+match often enough, are compared: no link is lost, and a large group of borderline copies
+never forms all its pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from math import comb
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -36,9 +40,6 @@ COORDINATES = 32
 MIX = np.uint64(0x9E3779B97F4A7C15)
 ODD = np.random.default_rng(7).integers(1 << 62, size=COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SEEDS = np.random.default_rng(8).integers(1 << 63, size=COORDINATES, dtype=np.uint64)
-SKETCH_BITS = 1024
-SKETCH_ODD = np.random.default_rng(9).integers(1 << 62, size=SKETCH_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-SKETCH_SEEDS = np.random.default_rng(10).integers(1 << 63, size=SKETCH_BITS, dtype=np.uint64)
 WORD_HASHES = Remembered(xxhash.xxh3_64_intdigest, 100_000)
 
 
@@ -59,43 +60,23 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(runs ^ (runs >> np.uint64(29)))
 
 
-def signature(found: np.ndarray, seeds: np.ndarray = SEEDS, odd: np.ndarray = ODD) -> np.ndarray:
-    """The smallest value of the set under each of the re-hashings, 32 by default."""
-    lowest, step = np.full(len(seeds), np.iinfo(np.uint64).max, np.uint64), (1 << 17) // len(seeds)
-    for at in range(0, len(found), step):
-        part = found[at:at + step]
-        lowest = np.minimum(lowest, ((part[None, :] ^ seeds[:, None]) * odd[:, None]).min(axis=1))
+def signature(found: np.ndarray) -> np.ndarray:
+    """The smallest value of the set under each of 32 re-hashings."""
+    lowest = np.full(COORDINATES, np.iinfo(np.uint64).max, np.uint64)
+    for at in range(0, len(found), 4096):
+        part = found[at:at + 4096]
+        lowest = np.minimum(lowest, ((part[None, :] ^ SEEDS[:, None]) * ODD[:, None]).min(axis=1))
     return lowest
 
 
-def sketch(found: np.ndarray) -> np.ndarray:
-    """One bit of each of 1,024 further coordinates, packed into 16 whole numbers."""
-    bits = signature(found, SKETCH_SEEDS, SKETCH_ODD) >> np.uint64(33) & np.uint64(1)
-    return np.packbits(bits.astype(np.uint8)).view(np.int64)
-
-
-def least_equal(p: float, of: int, missed: float = 1e-6) -> int:
-    """How many ``of`` coordinates agree at least, with all but a ``missed`` probability, if each does with probability ``p``."""
-    below = 0.0
-    for n in range(of + 1):
-        below += comb(of, n) * p**n * (1 - p) ** (of - n)
+def least_matches(percent: int, missed: float = 1e-6) -> int:
+    """The coordinates that sets of that similarity share at least, with all but a ``missed`` probability."""
+    p, below = percent / 100, 0.0
+    for n in range(COORDINATES + 1):
+        below += comb(COORDINATES, n) * p**n * (1 - p) ** (COORDINATES - n)
         if below > missed:
             return max(1, n)
-    return of
-
-
-def least_matches(percent: int) -> int:
-    """The coordinates that sets of that similarity share at least."""
-    return least_equal(percent / 100, COORDINATES)
-
-
-def sketches_agree(a: str, b: str, percent: int) -> Column:
-    """Whether two sketches agree as often as those of sets of that similarity do.
-
-    Bits of equal coordinates are equal, those of others are so half of the time.
-    """
-    differing = sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64))
-    return differing <= SKETCH_BITS - least_equal((1 + percent / 100) / 2, SKETCH_BITS)
+    return COORDINATES
 
 
 SIGNED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("coordinates", pa.list_(pa.int64()))])
@@ -145,34 +126,77 @@ def postings(classes: DataFrame, least: int) -> DataFrame:
     return ranked.where(F.col("rank") >= least).select("posting", "rep")
 
 
-def shared_sizes(texts: DataFrame, chosen: DataFrame, shingle: int) -> DataFrame:
-    """For each of the ``chosen`` documents (doc_id): rep, size, shared.
+def exploded(found: Iterable[tuple[int, np.ndarray]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """One row for each number of each set, after the set's key, in batches of bounded size."""
+    keys, sets, held = [], [], 0
+    for key, values in found:
+        keys.append(np.full(len(values), key, np.int64))
+        sets.append(values.view(np.int64))
+        held += len(values)
+        if held >= 1 << 18:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(sets))], names=names)
+            keys, sets, held = [], [], 0
+    if keys:
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(sets))], names=names)
+
+
+def differences(members: DataFrame, shingle: int) -> DataFrame:
+    """How the set of each of ``members`` (member, area, label, text) differs from what is usual in its area: member, part.
 
-    ``size`` counts the shingles of its set, ``shared`` those that another chosen document
-    has too. No other set can have more of them in common with it.
+    An area is named by a group. Usual are the shingles that more than half of that group's
+    sets hold, so there are at most twice as many as in one of average size.
     """
 
     def cut(batches):
-        for batch in batches:
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                found = shingles(text, shingle).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc_id)), pa.array(found)], names=["rep", "shingle"])
+        yield from exploded(((area, shingles(text, shingle)) for batch in batches for area, text in zip(*(c.to_pylist() for c in batch.columns))),
+                            ["area", "shingle"])
 
-    rows = texts.join(chosen, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(cut, "rep long, shingle long")
-    single = rows.groupBy("shingle").agg(F.min("rep").alias("rep"), F.max("rep").alias("last")).where("rep = last")
-    own = single.groupBy("rep").agg(F.count("*").alias("own"))
-    sizes = chosen.join(texts, "doc_id").select(F.col("doc_id").alias("rep"), F.col("n_shingles").alias("size"))
-    return sizes.join(own, "rep", "left").select("rep", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"))
+    def compare(batches):
+        yield from exploded(
+            ((member, np.setxor1d(shingles(text, shingle), np.array(usual or [], np.int64).view(np.uint64), assume_unique=True))
+             for batch in batches for member, text, usual in zip(*(c.to_pylist() for c in batch.columns))), ["member", "part"])
 
+    holders = members.select("area", "text").mapInArrow(cut, "area long, shingle long").groupBy("area", "shingle").agg(F.count("*").alias("holders"))
+    sizes = members.groupBy("area").agg(F.count("*").alias("size"))
+    usual = holders.join(sizes, "area").where("2 * holders > size").groupBy("area").agg(F.collect_list("shingle").alias("usual"))
+    return members.join(usual, "area", "left").select("member", "text", "usual").mapInArrow(compare, "member long, part long")
 
-def sketched(texts: DataFrame, chosen: DataFrame, shingle: int) -> DataFrame:
-    """The sketch of each of the ``chosen`` documents (doc_id): rep, sketch."""
 
-    @F.pandas_udf("array<long>")
-    def of(column: pd.Series) -> pd.Series:
-        return pd.Series([sketch(shingles(text, shingle)) for text in column])
+def matches(a: str, b: str) -> Column:
+    """In how many coordinates two signatures agree."""
+    return sum((F.get(a, F.lit(i)) == F.get(b, F.lit(i))).cast("int") for i in range(COORDINATES))
 
-    return texts.join(chosen, "doc_id", "left_semi").select(F.col("doc_id").alias("rep"), of("text").alias("sketch"))
+
+def by_difference(members: DataFrame, parts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links, and pairs still to be compared, between ``members`` of one area in different groups, each as (a, b).
+
+    ``members`` has member (a number for each rep and area), rep, area, label (its group),
+    n_shingles and coordinates, ``parts`` their ``differences``. Sets A and B are similar exactly if at most (1 - t) / (1 + t) of the sum
+    of their sizes are differences of only one of them. A set's ``excess`` says how far its own
+    differences are above that share of its size, times 100 + ``percent``. Two sets whose excess
+    adds up to no more than 0 are similar; others must have at least half of it in common.
+    """
+    scale = 100 + percent
+    counts = parts.groupBy("member").agg(F.count("*").alias("n_parts"))
+    measured = members.join(counts, "member", "left").withColumn("n_parts", F.coalesce("n_parts", F.lit(0))).withColumn(
+        "excess", scale * F.col("n_parts") - (100 - percent) * F.col("n_shingles"))
+    centres = measured.groupBy("area").agg(F.min(F.struct("excess", "rep")).alias("centre"))
+    placed = measured.join(centres, "area").withColumn("far", F.col("excess") + F.col("centre.excess") > 0)
+    links = placed.where(~F.col("far") & (F.col("rep") != F.col("centre.rep"))).select(F.col("rep").alias("a"), F.col("centre.rep").alias("b"))
+
+    # Of each set, as many of its rarest differences as any similar pair must meet in.
+    needed = F.greatest(F.lit(1), F.ceil((F.col("excess") + F.col("centre.excess")) / (2 * scale)))
+    located = parts.join(placed.select("member", "rep", "area", "label", "far", "excess", "n_parts", needed.alias("needed")), "member")
+    holders = located.groupBy("area", "part").agg(F.count("*").alias("holders"), F.min("label").alias("first"), F.max("label").alias("last"))
+    ranked = located.join(holders, ["area", "part"]).select(
+        "*", (F.col("n_parts") - F.row_number().over(Window.partitionBy("member").orderBy("holders", "part"))).alias("after"))
+    met = ranked.where("first <> last and after + 1 >= needed").join(members.select("member", "coordinates"), "member")
+    left, right = (met.select("area", "part", *[F.col(c).alias(f"{c}_{x}") for c in ("rep", "label", "far", "excess", "after", "coordinates")]) for x in "ab")
+    pairs = left.where("far_a").join(right, ["area", "part"]).where(
+        (F.col("label_a") != F.col("label_b")) & (~F.col("far_b") | (F.col("rep_a") > F.col("rep_b")))
+        & (2 * scale * (1 + F.least("after_a", "after_b")) >= F.col("excess_a") + F.col("excess_b"))
+        & (matches("coordinates_a", "coordinates_b") >= least_matches(percent)))
+    return links, pairs.select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b")).distinct()
 
 
 def still_apart(posted: DataFrame, groups: DataFrame) -> DataFrame:
@@ -216,27 +240,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     links = stored(links.unionByName(confirmed(again, texts, shingle, percent)), folder, "leader_links")
     groups = stored(linked(links, f"{folder}/leader_groups"), folder, "larger_groups")
 
-    # Whatever is still apart and could be similar: with each other, in the first posting that both have.
+    # Whatever is still apart: by how it differs from what is usual around it.
     open_members = stored(still_apart(posted, groups), folder, "open_members")
-    chosen = open_members.select(F.col("rep").alias("doc_id")).distinct()
-    sizes = stored(shared_sizes(texts, chosen, shingle).join(sketched(texts, chosen, shingle), "rep"), folder, "sizes")
-    every = open_members.groupBy("rep").agg(F.collect_list("posting").alias("postings"))
-    sized = open_members.join(sizes.join(every, "rep"), "rep")
-    smallest = sized.groupBy("posting").agg(F.min("size").alias("smallest"))
-
-    def reach(shared: str, total: Column) -> Column:
-        return 100 * F.col(shared) >= percent * (total - F.col(shared))
-
-    partner = F.greatest("smallest", F.ceil(F.col("size") * percent / 100))
-    hopeful = sized.join(smallest, "posting").where(reach("shared", F.col("size") + partner)).drop("smallest")
-    left, right = (hopeful.select("posting", "largest", *[F.col(c).alias(f"{c}_{x}") for c in ("rep", "label", "size", "shared", "postings", "sketch")]) for x in "ab")
-    apart = left.where("label_a <> largest").drop("largest").join(right.drop("largest"), "posting").where(
-        (F.col("label_a") != F.col("label_b")) & reach("shared_a", F.col("size_a") + F.col("size_b"))
-        & reach("shared_b", F.col("size_a") + F.col("size_b"))
-        & sketches_agree("sketch_a", "sketch_b", percent)
-        & (F.array_min(F.array_intersect("postings_a", "postings_b")) == F.col("posting")))
-    apart = apart.select(F.greatest("rep_a", "rep_b").alias("a"), F.least("rep_a", "rep_b").alias("b")).distinct()
-    more = stored(confirmed(apart, texts, shingle, percent), folder, "other_links")
+    chosen = open_members.select("rep", "label", F.col("largest").alias("area")).distinct().withColumn("member", F.xxhash64("area", "rep"))
+    with_sets = chosen.join(classes.select("rep", "coordinates"), "rep").join(texts.withColumnRenamed("doc_id", "rep"), "rep")
+    members = stored(with_sets, folder, "members")
+    parts = stored(differences(members, shingle), folder, "differences")
+    certain, likely = by_difference(members.drop("text"), parts, percent)
+    more = stored(certain.unionByName(confirmed(likely, texts, shingle, percent)), folder, "other_links")
     final = linked(links.unionByName(more), f"{folder}/final_groups")
 
     in_class = all_signed.join(classes.select("set_key", "rep"), "set_key", "left")

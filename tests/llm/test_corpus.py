@@ -240,14 +240,29 @@ def test_encoder_gives_the_same_ids_after_forgetting():
         assert forgetful.encode(text) == lasting.encode(text)
 
 
-def test_sketches_keep_similar_pairs_and_rule_out_unlike_ones(spark):
-    rng = np.random.default_rng(3)
-
-    def pair(size, common):
-        values = rng.integers(1 << 63, size=2 * size - common, dtype=np.uint64)
-        return [near_duplicates.sketch(part).tolist() for part in (values[:size], values[size - common:])]
-
-    # 93 of 107 are common: 0.87. 70 of 130: 0.54.
-    rows = [(*pair(100, common), common == 93) for common in (93, 70) for _ in range(100)]
-    found = spark.createDataFrame(rows, "a array<long>, b array<long>, alike boolean")
-    assert found.where(near_duplicates.sketches_agree("a", "b", 85) != F.col("alike")).count() == 0
+def borderline_copies(spark, n):
+    """Copies of one text with up to 9 of 60 words changed, each a group of its own: rows, sets, links and pairs to compare."""
+    rnd = random.Random(6)
+    rows, sets = [], []
+    for i in range(n):
+        words = [f"w{k}" for k in range(60)]
+        for at in rnd.sample(range(60), rnd.randrange(10)):
+            words[at] = f"x{rnd.randrange(2000)}"
+        found = near_duplicates.shingles(" ".join(words), 3)
+        sets.append(set(found.tolist()))
+        rows.append((i, i, 0, i, len(found), near_duplicates.signature(found).view(np.int64).tolist(), " ".join(words)))
+    members = spark.createDataFrame(
+        rows, "member long, rep long, area long, label long, n_shingles long, coordinates array<long>, text string")
+    found = near_duplicates.by_difference(members.drop("text"), near_duplicates.differences(members, 3), 85)
+    return sets, *[{tuple(sorted(r)) for r in pairs.collect()} for pairs in found]
+
+
+def test_borderline_copies_need_few_comparisons_and_lose_no_link(spark):
+    sets, links, pairs = borderline_copies(spark, 300)
+    centre = set.intersection(*map(set, links)).pop()
+    linked = {i for link in links for i in link}
+    similar = {(a, b) for b in range(300) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    assert links <= similar and len(links) > 20 and all(centre in link for link in links)
+    assert {(a, b) for a, b in similar if not {a, b} <= linked} <= pairs
+    twice = borderline_copies(spark, 600)[2]
+    assert len(pairs) < 300 and len(twice) < 600, (len(pairs), len(twice))
