@@ -163,16 +163,20 @@ def write_monolithic(pages: DataFrame, folder: str, most_bytes: int = 256 << 20)
 
 
 def revisits(written: DataFrame) -> DataFrame:
-    """Of the records with equal payloads, all but that with the smallest id: archive, page_id, refers_to."""
+    """Of the records with equal payloads, all but that with the smallest id: archive, page_id, payload_digest, refers_to.
+
+    Rows that repeat an id are told apart by their payload. Those that also repeat the
+    payload all count as the same record and stay responses if its id is the smallest.
+    """
     first = written.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
-    return written.join(first, "payload_digest").where("page_id <> refers_to").select("archive", "page_id", "refers_to")
+    return written.join(first, "payload_digest").where("page_id <> refers_to").select("archive", "page_id", "payload_digest", "refers_to")
 
 
 def normalise(archives: DataFrame, repeated: DataFrame, folder: str) -> DataFrame:
     """Rewrite each archive as one gzip member per record, with an index beside it.
 
     ``archives`` names the archives (archive); ``repeated`` lists the records to turn into
-    revisits (archive, page_id, refers_to). Each task streams through one archive at a
+    revisits (archive, page_id, payload_digest, refers_to). Each task streams through one archive at a
     time; beside it, it holds only that archive's revisits. Returns the index, which each
     new archive also has as a tab-separated file of the same name ending in ``.idx``.
     """
@@ -180,14 +184,14 @@ def normalise(archives: DataFrame, repeated: DataFrame, folder: str) -> DataFram
     def rewrite(batches):
         for batch in batches:
             for source, listed in rows_of(batch):
-                refers = {r["page_id"]: r["refers_to"] for r in listed or []}
+                refers = {(r["page_id"], r["payload_digest"]): r["refers_to"] for r in listed or []}
                 path, offset, index = f"{folder}/{uuid.uuid4().hex}.warc.gz", 0, []
                 with open_for(source, "r") as stream, open_for(path, "w") as out:
                     for headers, block in records(stream):
                         page_id, found = page_of(headers["WARC-Record-ID"]), headers["WARC-Payload-Digest"].removeprefix("sha1:")
                         payload = block.partition(b"\r\n\r\n")[2]
                         gz = zlib.compressobj(6, zlib.DEFLATED, 31)
-                        data = gz.compress(record(page_id, headers["WARC-Target-URI"], payload, found, refers.get(page_id))) + gz.flush()
+                        data = gz.compress(record(page_id, headers["WARC-Target-URI"], payload, found, refers.get((page_id, found)))) + gz.flush()
                         out.write(data)
                         index.append((path, offset, len(data), page_id, found))
                         offset += len(data)
@@ -196,7 +200,7 @@ def normalise(archives: DataFrame, repeated: DataFrame, folder: str) -> DataFram
                         side.write(f"{page_id}\t{found}\t{at}\t{length}\n".encode())
                 yield batch_of(index, INDEX)
 
-    own = repeated.groupBy("archive").agg(F.collect_list(F.struct("page_id", "refers_to")).alias("repeated"))
+    own = repeated.groupBy("archive").agg(F.collect_list(F.struct("page_id", "payload_digest", "refers_to")).alias("repeated"))
     return one_task_each(archives.join(own, "archive", "left")).mapInArrow(rewrite, from_arrow_schema(INDEX))
 
 

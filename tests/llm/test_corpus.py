@@ -62,6 +62,13 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert warc.read_archives(warc.archive_pages(pages.limit(0), f"{tmp_path}/none")).count() == 0
 
 
+def test_archives_keep_every_payload_of_a_repeated_id(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "A"), (7, "u", "A"), (7, "u", "B")], "page_id long, url string, html string").coalesce(1)
+    read = warc.read_archives(warc.archive_pages(pages, str(tmp_path))).collect()
+    assert sorted((r["page_id"], r["refers_to"] or 0, r["payload"]) for r in read if r["payload"]) == [(1, 0, b"A"), (7, 0, b"B")]
+    assert [(r["page_id"], r["refers_to"]) for r in read if r["record_type"] == "revisit"] == [(7, 1)]
+
+
 @pytest.mark.parametrize("most_bytes", [1 << 20, 40])
 def test_benchmark_passages(spark, most_bytes):
     long_item = " ".join(f"w{i}" for i in range(20))
