@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -203,6 +204,18 @@ def test_wrapped_licence_notices(spark):
     assert found == [(300, 2, "GPL"), (301, 0, "MIT"), (302, 0, "MIT")]
 
 
+def all_pairs(values, shingle, percent):
+    """The shingle set of each text, and the smallest text that links lead to."""
+    sets = [set(near_duplicates.shingles(v, shingle).tolist()) for v in values]
+    label = list(range(len(values)))
+    for b, y in enumerate(sets):
+        for a, x in enumerate(sets[:b]):
+            if x and y and 100 * len(x & y) >= percent * len(x | y) and label[a] != label[b]:
+                low, high = sorted((label[a], label[b]))
+                label = [low if v == high else v for v in label]
+    return sets, label
+
+
 @pytest.mark.parametrize("shingle, percent", [(3, 85), (5, 80)])
 def test_near_duplicates_equal_all_pairs(spark, shingle, percent):
     rnd = random.Random(5)
@@ -214,17 +227,28 @@ def test_near_duplicates_equal_all_pairs(spark, shingle, percent):
             for _ in range(rnd.randrange(4)):
                 copy[rnd.randrange(len(copy))] = f"e{rnd.randrange(9)}"
             values.append(" ".join(copy))
-    sets = [set(near_duplicates.shingles(v, shingle).tolist()) for v in values]
-    label = list(range(len(values)))
-    for b, y in enumerate(sets):
-        for a, x in enumerate(sets[:b]):
-            if x and y and 100 * len(x & y) >= percent * len(x | y) and label[a] != label[b]:
-                low, high = sorted((label[a], label[b]))
-                label = [low if v == high else v for v in label]
+    sets, label = all_pairs(values, shingle, percent)
     rows = near_duplicates.near_duplicates(texts(spark, values), shingle, percent).collect()
     assert {r["doc_id"]: (r["component_id"], r["n_shingles"]) for r in rows} == {i: (c, len(sets[i])) for i, c in enumerate(label)}
 
 
+def test_texts_that_only_share_phrases_are_described_once(spark, tmp_path, monkeypatch):
+    # Made-up texts of set phrases, some of them with a few words changed, and copies of one text.
+    rnd = random.Random(8)
+    phrases = [" ".join(f"p{rnd.randrange(90)}" for _ in range(7)) for _ in range(120)]
+    values = [" ".join(rnd.sample(phrases, 10)) for _ in range(400)]
+    for i, v in enumerate([*values[:40], *[values[50]] * 80]):
+        words = v.split()
+        for at in rnd.sample(range(70), i % 8 if i < 40 else rnd.randrange(5)):
+            words[at] = f"x{rnd.randrange(2000)}"
+        values.append(" ".join(words))
+    monkeypatch.setattr(near_duplicates, "run_folder", lambda spark, job: f"{tmp_path}/{job}")
+    rows = near_duplicates.near_duplicates(texts(spark, values), 3, 70).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(all_pairs(values, 3, 70)[1]))
+    stored = sum(pq.read_metadata(f).num_rows for f in tmp_path.rglob("*.parquet"))
+    assert stored < 100 * len(values), stored
+
+
 def test_pipeline_stages_keep_columns_and_clean_rows(spark, tmp_path):
     spark.createDataFrame([(1, " ".join(f"b{i}" for i in range(15)))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     good = " ".join(f"w{i}" for i in range(80))
