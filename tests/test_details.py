@@ -121,3 +121,22 @@ def test_trending_skills_weekly(spark, root):
         prev = len(g.get((w - dt.timedelta(days=7), c), ()))
         want.append((w, c, len(v), prev, len(v) - prev))
     expect(Q.trending_skills_weekly(spark, root), want)
+
+
+def test_few_pages_are_held_as_text_at_once():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from jobsift.operators.details import detail_fields
+
+    # Made-up pages of 20 KB with a body of 10 KB.
+    page = f"<div data-automation='jobAdDetails'>{'word ' * 2000}</div><!--{'x' * 10000}-->"
+    pages = pa.array([page, None] * 2000)
+    read = detail_fields().func
+    tracemalloc.start()
+    found = read(pages)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 4000 and found[3998].as_py()["full_description"] == ("word " * 2000).strip() and found[1].as_py()["title"] is None
+    assert peak < 10_000_000, peak
