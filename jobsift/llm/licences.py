@@ -1,17 +1,21 @@
 """Licence notices in documents, found paragraph by paragraph, hard-wrapped ones too.
 
-A sparse logistic regression over hashed words and word pairs tells licence notices from
-other text and names their family. It is trained here, on the notices below set among
-words of the corpus, with other paragraphs of the corpus as the class without a licence.
-How sure it must be is calibrated on paragraphs kept out of training, and a family only
+A sparse logistic regression over the words and word pairs of usual notices tells licence
+notices from other text and names their family. It learns from every paragraph of the
+corpus: half of them with one of the notices below put before their words, the others as
+the class without a licence. Paragraphs alike in those words are one weighted row, so what
+is learnt from stays small. How sure the model must be is calibrated on all paragraphs kept out of training, and a family only
 stands if the paragraph also contains most of one of its notices; other paragraphs that
 read like a licence are reported as unknown. Everything is a DataFrame operation.
 """
 
 from __future__ import annotations
 
+import re
+from itertools import pairwise
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +48,24 @@ FAMILIES = [NONE, *NOTICES]
 CONFIRMED = 0.75
 
 
+def _words(notice: str) -> list[str]:
+    return re.findall("[a-z0-9]+", notice.lower())
+
+
+def _pairs(notice: str) -> list[str]:
+    return [f"{a} {b}" for a, b in pairwise(_words(notice))]
+
+
+#: Every word and word pair of the notices; the model knows no others.
+TERMS = sorted({t for notices in NOTICES.values() for n in notices for t in _words(n) + _pairs(n)})
+
+
 def _terms(text: Column) -> Column:
-    """Lower-case words and adjacent pairs of a text."""
+    """The words and adjacent pairs of a text that occur in notices, each once and in order."""
     words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-    return F.transform(F.array(words), lambda w: F.concat(w, F.transform(
+    every = F.transform(F.array(words), lambda w: F.concat(w, F.transform(
         F.slice(w, 2, F.greatest(F.size(w), F.lit(1))), lambda x, i: F.concat_ws(" ", F.get(w, i), x))))[0]
+    return F.sort_array(F.array_intersect(every, F.lit(TERMS)))
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
@@ -80,18 +97,16 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return found.select(*kept, F.inline(F.concat(single, joined))).where(F.col("line").rlike(word))
 
 
-def _vectors(rows: DataFrame, slots: int) -> DataFrame:
-    return HashingTF(numFeatures=slots, binary=True, inputCol="terms", outputCol="features").transform(
-        rows.withColumn("terms", pinned(_terms(F.col("line")))))
+def _vectors(rows: DataFrame) -> DataFrame:
+    return CountVectorizerModel.from_vocabulary(TERMS, inputCol="terms", outputCol="features", binary=True).transform(rows)
 
 
 def _matches(terms: Column, family: Column | None = None) -> Column:
     """Whether the terms hold most of the pairs of a notice (of ``family``, if given)."""
     found = F.lit(False)
     for name, notices in NOTICES.items():
-        for notice in notices:
-            pairs = F.filter(_terms(F.lit(notice)), lambda t: F.contains(t, F.lit(" ")))
-            enough = F.size(F.array_intersect(terms, pairs)) >= CONFIRMED * F.size(pairs)
+        for pairs in map(_pairs, notices):
+            enough = F.size(F.array_intersect(terms, F.lit(pairs))) >= CONFIRMED * len(pairs)
             found = found | (enough if family is None else (family == name) & enough)
     return found
 
@@ -99,39 +114,40 @@ def _matches(terms: Column, family: Column | None = None) -> Column:
 class LicenceModel:
     """The fitted regression and the least probability, calibrated, at which it is believed."""
 
-    def __init__(self, regression: LogisticRegressionModel, least: float, slots: int):
-        self.regression, self.least, self.slots = regression, least, slots
+    def __init__(self, regression: LogisticRegressionModel, least: float):
+        self.regression, self.least = regression, least
 
 
-def fit(docs: DataFrame, sample: int = 4000, slots: int = 1 << 14, false_alarms: float = 0.001) -> LicenceModel:
-    """Train on at most ``sample`` paragraphs of ``docs``, chosen by a hash of their text.
+def fit(docs: DataFrame, false_alarms: float = 0.001) -> LicenceModel:
+    """Train on every different paragraph of ``docs``.
 
-    Half of them get a notice put before some of their words and stand for its family; the
-    others stand for text without a licence. Of the latter, a quarter is kept for calibration: the
-    model is believed from the probability that only ``false_alarms`` of them reach.
+    Half of them, by a hash of their text, get a notice put before some or all of their words and
+    stand for its family; the others stand for text without a licence. Of the latter, a quarter is
+    kept for calibration: the model is believed from the probability that only ``false_alarms`` of them reach.
     """
     spark = docs.sparkSession
-    chosen = (
-        paragraphs(docs.select("text")).select(F.substring("line", 1, 400).alias("line"))
-        .withColumn("place", F.xxhash64("line")).distinct().orderBy("place", "line").limit(sample)
-    )
     notices = spark.createDataFrame(
         [(i, float(FAMILIES.index(f)), n) for i, (f, n) in enumerate((f, n) for f, ns in NOTICES.items() for n in ns)],
         "notice_no int, family double, notice string")
-    chosen = chosen.withColumn("notice_no", F.when(F.pmod("place", F.lit(2)) == 0, F.pmod(F.shiftright("place", 3), F.lit(notices.count())).cast("int")))
-    few_words = F.array_join(F.slice(F.split("line", " "), 1, F.pmod(F.shiftright("place", 20), F.lit(6)).cast("int")), " ")
-    rows = chosen.join(F.broadcast(notices), "notice_no", "left").select(
+    different = paragraphs(docs.select("text")).withColumn("place", F.xxhash64("line"))
+    different = different.withColumn("notice_no", F.when(F.pmod("place", F.lit(2)) == 0, F.pmod(F.shiftright("place", 3), F.lit(notices.count())).cast("int")))
+    n_words = F.pmod(F.shiftright("place", 20), F.lit(8)).cast("int")
+    some_words = F.when(n_words < 6, F.array_join(F.slice(F.split("line", " "), F.lit(1), n_words), " ")).otherwise(F.col("line"))
+    rows = different.join(F.broadcast(notices), "notice_no", "left").select(
         "place", F.coalesce("family", F.lit(0.0)).alias("label"),
-        F.when(F.col("notice").isNotNull(), F.concat_ws(" ", "notice", few_words)).otherwise(F.col("line")).alias("line"),
-    ).unionByName(notices.select(F.lit(1).cast("long").alias("place"), F.col("family").alias("label"), F.col("notice").alias("line")))
-    rows = stored(_vectors(rows, slots).where((F.col("label") > 0) | ~_matches(F.col("terms"))).drop("terms").coalesce(2),
-                  run_folder(spark, "licences"), "training")
+        pinned(_terms(F.when(F.col("notice").isNotNull(), F.concat_ws(" ", "notice", some_words)).otherwise(F.col("line")))).alias("terms"),
+    ).distinct().unionByName(notices.select(F.lit(1).cast("long").alias("place"), F.col("family").alias("label"), _terms(F.col("notice")).alias("terms")))
     kept_out = (F.col("label") == 0) & (F.pmod(F.shiftright("place", 5), F.lit(4)) == 0)
-    regression = LogisticRegression(family="multinomial", regParam=0.0005, elasticNetParam=0.5, maxIter=40, standardization=False)
-    model = regression.fit(rows.where(~kept_out))
-    calm = model.transform(rows.where(kept_out)).select((1 - vector_to_array("probability")[0]).alias("p"))
-    highest = calm.agg(F.percentile_approx("p", 1 - false_alarms, 10_000)).first()[0]
-    return LicenceModel(model, max(0.5, highest or 0.0), slots)
+    alike = rows.groupBy("label", "terms", kept_out.alias("kept_out")).agg(F.count("*").cast("double").alias("weight"))
+    alike = stored(alike.where((F.col("label") > 0) | ~_matches(F.col("terms"))), run_folder(spark, "licences"), "training")
+    regression = LogisticRegression(
+        family="multinomial", regParam=0.0005, elasticNetParam=0.5, maxIter=40, standardization=False, weightCol="weight")
+    model = regression.fit(_vectors(alike.where("not kept_out")))
+    # In steps of 0.0001, so that few different values are left to count.
+    p = F.floor((1 - vector_to_array("probability")[0]) * 10_000) / 10_000
+    calm = model.transform(_vectors(alike.where("kept_out"))).groupBy(p.alias("p")).agg(F.sum("weight").cast("long").alias("n"))
+    highest = calm.agg(F.percentile("p", 1 - false_alarms, F.col("n"))).first()[0]
+    return LicenceModel(model, max(0.5, highest or 0.0))
 
 
 def notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
@@ -144,7 +160,8 @@ def notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """
     names = F.array(*[F.lit(f) for f in FAMILIES])
     rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    scored = model.regression.transform(_vectors(paragraphs(rows), model.slots)).withColumn("p", pinned(vector_to_array("probability")))
+    termed = paragraphs(rows).withColumn("terms", pinned(_terms(F.col("line")))).where(F.size("terms") > 0)
+    scored = model.regression.transform(_vectors(termed)).withColumn("p", pinned(vector_to_array("probability")))
     likely = scored.where(1 - F.col("p")[0] >= model.least).withColumn(
         "family", F.get(names, F.array_position(F.col("p"), F.array_max(F.slice("p", 2, len(FAMILIES)))).cast("int") - 1))
     found = stored(likely.select(

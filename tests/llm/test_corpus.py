@@ -204,6 +204,16 @@ def test_wrapped_licence_notices(spark):
     assert found == [(300, 2, "GPL"), (301, 0, "MIT"), (302, 0, "MIT")]
 
 
+def test_licence_model_learns_from_every_paragraph(spark):
+    # Made-up lines: 4,000 plain ones of low hashes, and rarer ones of high hashes that read like a notice.
+    place = F.xxhash64("text")
+    plain = spark.range(12_000).select(F.format_string("alpha%d beta gamma", "id").alias("text")).where(place < 0).limit(4000)
+    alike = spark.range(1200).select(F.format_string("Released under the old bridge, river %d", "id").alias("text")).where(place >= 0)
+    docs = plain.unionByName(alike).withColumn("doc_id", F.monotonically_increasing_id())
+    new = texts(spark, ["Released under the old bridge, river 5000", "Released under the MIT License."])
+    assert [(r["doc_id"], r["licence"]) for r in licences.notices(new, licences.fit(docs)).collect()] == [(1, "MIT")]
+
+
 def all_pairs(values, shingle, percent):
     """The shingle set of each text, and the smallest text that links lead to."""
     sets = [set(near_duplicates.shingles(v, shingle).tolist()) for v in values]
